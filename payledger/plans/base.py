@@ -67,3 +67,14 @@ def canonical_histories(
     market = materialize(spark, canonical_marketplace(spark, data_dir, received_by), "marketplace-canonical")
     office = materialize(spark, canonical_backoffice(spark, data_dir, received_by), "backoffice-canonical")
     return market, office
+
+
+def stored_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    settings: PayoutSettings | None = None,
+    as_of: dt.date = PROCESSING_DAY,
+    received_by: dt.datetime | None = None,
+) -> DataFrame:
+    """The ledger written once to the shared folder, for jobs that read it several times."""
+    return materialize(spark, full_ledger(spark, data_dir, settings, as_of, received_by), "ledger")
