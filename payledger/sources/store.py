@@ -69,6 +69,18 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return out
 
 
+def partition_dirs(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=<value>`` sub-folders of a partitioned table."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        st.getPath().getName().split("=", 1)[1]
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(column + "=")
+    ]
+
+
 class LineStore:
     """Append-only histories, the listings snapshot and ledger versions."""
 
@@ -98,7 +110,7 @@ class LineStore:
 
     def ingest_log(self) -> DataFrame:
         path = f"{self.root}/ingest_log"
-        if not committed_children(self.spark, path, "upload_id"):
+        if not partition_dirs(self.spark, path, "upload_id"):
             return self.spark.createDataFrame([], self.LOG_SCHEMA)
         return self.spark.read.parquet(path).withColumn("upload_id", F.col("upload_id").cast("bigint"))
 
@@ -108,54 +120,62 @@ class LineStore:
         return {r.upload_id: r.received_at for r in log.collect()}
 
     # -- histories -------------------------------------------------------
-    def history(self, feed: str, schema: StructType | None = None) -> DataFrame | None:
-        ids = committed_children(self.spark, self.history_path(feed), "upload_id")
-        if not ids:
+    def history(self, feed: str) -> DataFrame | None:
+        """The stored history of a feed, or None before its first line."""
+        path = self.history_path(feed)
+        if not partition_dirs(self.spark, path, "upload_id"):
             return None
-        return self.spark.read.parquet(self.history_path(feed))
+        return self.spark.read.parquet(self.history_path(feed)).withColumn(
+            "upload_id", F.col("upload_id").cast("bigint")
+        )
 
-    def ingest_upload(self, feed: str, lines: DataFrame, upload_id: int, received_at: dt.datetime) -> dict:
-        """Store the new lines of one upload; returns its counts.
+    def ingest(self, feed: str, lines: DataFrame) -> DataFrame:
+        """Store the new lines of a batch of uploads; returns per-upload counts.
 
-        Lines are compared with the uploads that arrived before this one; an
-        upload replayed later stores nothing new and rewrites its own folder
-        with the same rows.
+        Within the batch the first line of each fingerprint in arrival order
+        is kept; it is stored unless the history already holds the
+        fingerprint.  Only the folders of uploads that stored lines are
+        written (dynamic partition overwrite), so replaying uploads stores
+        nothing and leaves their folders as they were.
         """
         batch = dedup.with_fingerprint(lines)
-        kept = dedup.dedup_within_upload(batch)
+        firsts = dedup.first_arrivals(batch)
         stored = self.history(feed)
-        if stored is not None:
-            earlier = stored.filter(
-                (F.col("received_at") < F.lit(received_at).cast("timestamp_ntz"))
-                | (
-                    (F.col("received_at") == F.lit(received_at).cast("timestamp_ntz"))
-                    & (F.col("upload_id") < F.lit(upload_id))
-                )
-            )
-            new = kept.join(earlier.select("fingerprint"), "fingerprint", "left_anti")
-        else:
-            new = kept
-        path = self._upload_dir(feed, upload_id)
-        new.drop("upload_id").write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
-        n_new = written.count()
-        counts = batch.agg(
+        new = firsts if stored is None else firsts.join(stored.select("fingerprint"), "fingerprint", "left_anti")
+        new = materialize(self.spark, new, f"{feed}-new")
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upload_id")
+            .parquet(self.history_path(feed))
+        )
+        per_upload = batch.groupBy("upload_id", "received_at").agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("fingerprint").alias("distinct_prints"),
-        ).first()
-        row = {
-            "upload_id": int(upload_id),
-            "feed": feed,
-            "received_at": received_at,
-            "line_count": int(counts.line_count),
-            "new_lines": int(n_new),
-            "skipped_lines": int(counts.distinct_prints) - int(n_new),
-            "in_file_repeats": int(counts.line_count) - int(counts.distinct_prints),
-        }
-        self.spark.createDataFrame([row], self.LOG_SCHEMA).drop("upload_id").write.mode("overwrite").parquet(
-            f"{self.root}/ingest_log/upload_id={upload_id}"
+            F.count_distinct("fingerprint").alias("_distinct"),
+        )
+        stored_now = new.groupBy("upload_id").agg(F.count(F.lit(1)).alias("new_lines"))
+        counts = per_upload.join(stored_now, "upload_id", "left").select(
+            "upload_id",
+            F.lit(feed).alias("feed"),
+            "received_at",
+            "line_count",
+            F.coalesce("new_lines", F.lit(0)).cast("bigint").alias("new_lines"),
+            (F.col("_distinct") - F.coalesce("new_lines", F.lit(0))).cast("bigint").alias("skipped_lines"),
+            (F.col("line_count") - F.col("_distinct")).cast("bigint").alias("in_file_repeats"),
         )
-        return row
+        counts = materialize(self.spark, counts, f"{feed}-counts")
+        (
+            counts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upload_id")
+            .parquet(f"{self.root}/ingest_log")
+        )
+        return counts
+
+    def stored_lines(self) -> dict[str, int]:
+        """Lines stored per feed so far, from the ingest log (one row per upload)."""
+        rows = self.ingest_log().groupBy("feed").agg(F.sum("new_lines").alias("n")).collect()
+        return {r.feed: int(r.n or 0) for r in rows}
 
     # -- versioned tables ------------------------------------------------
     def _versions(self, name: str) -> list[int]:
