@@ -130,13 +130,18 @@ class LineStore:
         )
 
     def ingest(self, feed: str, lines: DataFrame) -> DataFrame:
+        """Store the new lines of a batch of uploads; returns per-upload counts."""
+        return self.ingest_with_new(feed, lines)[0]
+
+    def ingest_with_new(self, feed: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store the new lines of a batch of uploads; returns per-upload counts.
 
         Within the batch the first line of each fingerprint in arrival order
         is kept; it is stored unless the history already holds the
         fingerprint.  Only the folders of uploads that stored lines are
         written (dynamic partition overwrite), so replaying uploads stores
-        nothing and leaves their folders as they were.
+        nothing and leaves their folders as they were.  Returns the counts
+        and the newly stored lines.
         """
         batch = dedup.with_fingerprint(lines)
         firsts = dedup.first_arrivals(batch)
@@ -170,7 +175,7 @@ class LineStore:
             .partitionBy("upload_id")
             .parquet(f"{self.root}/ingest_log")
         )
-        return counts
+        return counts, new
 
     def stored_lines(self) -> dict[str, int]:
         """Lines stored per feed so far, from the ingest log (one row per upload)."""
