@@ -55,3 +55,28 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor processes (once per context).
+
+    Operators that run Python code on executors (workbook decoding) call
+    this so the package travels with the job instead of having to be
+    installed on every node.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (sc.applicationId, root)
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="payledger-ship-")
+    archive = shutil.make_archive(
+        os.path.join(staging, os.path.basename(root)), "zip", os.path.dirname(root), os.path.basename(root)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
