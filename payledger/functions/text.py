@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # SKU values that carry no SKU: tested on the raw text, before trimming.
 SKU_PLACEHOLDERS = ["", "-", "--", "Unknown SKU", "nan"]
@@ -25,8 +32,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def utrim(c: str | Column) -> Column:
-    """Trim Unicode white space (Spark's trim() only strips ASCII spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Trim Unicode white space (Spark's trim() only strips the space character).
+
+    ``btrim`` with an explicit character set is a plain scan of both ends,
+    much cheaper than a regular expression on every value.
+    """
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def order_key(c: str | Column) -> Column:

@@ -64,9 +64,18 @@ def canonical_histories(
     The ledger reads each history in several branches; writing it once
     keeps the deduplication shuffle from running per branch.
     """
-    market = materialize(spark, canonical_marketplace(spark, data_dir, received_by), "marketplace-canonical")
-    office = materialize(spark, canonical_backoffice(spark, data_dir, received_by), "backoffice-canonical")
-    return market, office
+    from concurrent.futures import ThreadPoolExecutor
+
+    # Both writes are independent jobs; submitting them together keeps every
+    # core busy while the smaller one finishes.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        market = pool.submit(
+            materialize, spark, canonical_marketplace(spark, data_dir, received_by), "marketplace-canonical"
+        )
+        office = pool.submit(
+            materialize, spark, canonical_backoffice(spark, data_dir, received_by), "backoffice-canonical"
+        )
+        return market.result(), office.result()
 
 
 def stored_ledger(

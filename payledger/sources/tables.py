@@ -64,14 +64,28 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    A table stored as one small file with one row group is read by a single
+    task; the per-line parsing and fingerprinting after it would then run
+    serially.  Large tables have many splits and are left as they are (no
+    shuffle is added).
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def marketplace(spark: SparkSession, data_dir: str, received_by: dt.datetime | None = None) -> DataFrame:
     df = table(spark, data_dir, MARKETPLACE)
-    return received_filter(df, received_by)
+    return spread(received_filter(df, received_by))
 
 
 def backoffice(spark: SparkSession, data_dir: str, received_by: dt.datetime | None = None) -> DataFrame:
     df = table(spark, data_dir, BACKOFFICE)
-    return received_filter(df, received_by)
+    return spread(received_filter(df, received_by))
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:

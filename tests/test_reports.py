@@ -45,4 +45,10 @@ def test_positions_are_dense(spark):
 
 def test_review_reasons(spark):
     rows = {r.order_number: r.reason for r in R.review_reasons(_ledger(spark)).collect()}
-    assert rows == {"E4": "negative_payout", "E5": "negative_payout", "E6": "negative_payout", "E7": "negative_payout"}
+    assert rows == {
+        "E4": "negative_payout",
+        "E5": "negative_payout",
+        "E6": "negative_payout",
+        "E7": "negative_payout",
+        "E9": "dispute",
+    }
