@@ -73,10 +73,17 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored marketplace lines that cannot be trusted, with their reasons."""
-    return audit.quarantine_reasons(base.marketplace_history(spark, data_dir)).select(
+    """Stored marketplace lines that cannot be trusted, written to a quarantine table.
+
+    The quarantine is a report beside the ledger: the lines still go to the
+    ledger as they are.
+    """
+    from payledger.sources.store import materialize
+
+    bad = audit.quarantine_reasons(base.marketplace_history(spark, data_dir)).select(
         "upload_id", "line_no", "reasons", "order_number", "type", "transaction_date", "net_amount"
     )
+    return materialize(spark, bad, "quarantine")
 
 
 def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,35 @@ from payledger.sources import tables
 from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
 
 
+def ingest_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Append every received upload of a feed to a fresh append-only history.
+
+    The feed's required columns are checked first; each stored line keeps
+    its fingerprint, and the per-upload new/skipped counts go to the ingest
+    log.  Uploads are taken together in arrival order, which stores the same
+    lines as taking them one at a time.
+    """
+    from payledger.plans.jobs import FEEDS, new_store, validate
+
+    lines = tables.table(spark, data_dir, FEEDS[feed])
+    problems = validate(feed, lines)
+    if problems:
+        raise ValueError("; ".join(problems))
+    store = new_store(spark, f"{feed}-ingest")
+    store.ingest(feed, tables.spread(lines))
+    return store.history(feed)
+
+
 def ingest_marketplace_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated marketplace history after all uploads."""
     cols = [c for c in MARKETPLACE_COLUMNS if c != "received_at"]
-    return base.marketplace_history(spark, data_dir).select(*cols)
+    return ingest_feed(spark, data_dir, "marketplace").select(*cols)
 
 
 def ingest_backoffice_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated back-office history after all uploads."""
     cols = [c for c in BACKOFFICE_COLUMNS if c != "received_at"]
-    return base.backoffice_history(spark, data_dir).select(*cols)
+    return ingest_feed(spark, data_dir, "backoffice").select(*cols)
 
 
 def line_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,8 +165,20 @@ def backoffice_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payout ledger with the settings in force."""
-    return base.full_ledger(spark, data_dir).select(*L.LEDGER_COLUMNS)
+    """The payout ledger with the settings in force, written to a ledger table.
+
+    The settings are checked (an unknown VAT method is rejected) before any
+    work starts; the ledger is written with the settings it was built with
+    and read back from the table.
+    """
+    from payledger.plans.jobs import new_store
+
+    settings = base.settings_in_force(spark, data_dir)
+    store = new_store(spark, "ledger-store")
+    store.replace("ledger", base.full_ledger(spark, data_dir, settings))
+    store.record_ledger_state({"rules": settings.rule_key(), "keywords": settings.keywords,
+                               "settings_id": settings.settings_id, "as_of": str(base.PROCESSING_DAY)})
+    return store.current("ledger").select(*L.LEDGER_COLUMNS)
 
 
 def dispute_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,13 +70,18 @@ def summary_long(
 
 
 def payout_summary(spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month") -> DataFrame:
-    """The payout summary for one metric and grain, in long form.
+    """The payout summary job for one metric and grain; returns the cells in long form.
 
-    The same rows also give the overall totals, ratios and owner summary;
-    :func:`payout_summary_job` returns all of them together.
+    The job also works out the overall totals, the ratios and the owner
+    summary over the same rows and writes them beside the cells.
     """
-    measured = _measured(spark, data_dir, stored=True)
-    return summary_long(spark, measured, tables.listings(spark, data_dir), metric, grain)
+    from payledger.session import fresh_dir
+
+    parts = payout_summary_job(spark, data_dir, metric, grain)
+    folder = fresh_dir(spark, "payout-summary")
+    for name in ("totals", "ratios", "owners"):
+        parts[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+    return parts["cells"]
 
 
 def payout_summary_job(spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month") -> dict:
