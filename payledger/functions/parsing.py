@@ -67,6 +67,11 @@ def money_or_zero(c: str | Column) -> Column:
     return F.coalesce(money(c), F.lit(Decimal("0.00")).cast(MONEY))
 
 
+def moment(x) -> Column:
+    """A wall-clock moment as a timestamp_ntz literal, free of any time zone."""
+    return F.lit(x.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def dec(x: float | int | str | Decimal) -> Column:
     """A parameter value as an exact decimal literal."""
     return F.lit(Decimal(repr(x)) if isinstance(x, float) else Decimal(x))

@@ -11,6 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from payledger.functions.parsing import moment
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from payledger.operators import ledger as L
@@ -19,8 +21,8 @@ from payledger.settings import all_versions, in_force
 from payledger.sources import tables
 
 
-def _received_by(df: DataFrame, moment: dt.datetime) -> DataFrame:
-    return df.filter(F.col("received_at") <= F.lit(moment).cast("timestamp_ntz"))
+def _received_by(df: DataFrame, at: dt.datetime) -> DataFrame:
+    return df.filter(F.col("received_at") <= moment(at))
 
 
 def ledger_at(spark: SparkSession, data_dir: str, cutoff: dt.datetime, settings=None, as_of: dt.date | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def late_refund_restatements(spark: SparkSession, data_dir: str, cutoff: dt.date
         )
 
     late = (
-        market.filter(F.col("received_at") > F.lit(cutoff).cast("timestamp_ntz"))
+        market.filter(F.col("received_at") > moment(cutoff))
         .groupBy(F.col("order_key").alias("order_number"))
         .agg(F.count(F.lit(1)).alias("late_lines"))
     )
@@ -122,8 +124,8 @@ def upload_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = []
     for i, up in enumerate(steps, start=1):
-        so_far = (F.col("received_at") < F.lit(up.received_at).cast("timestamp_ntz")) | (
-            (F.col("received_at") == F.lit(up.received_at).cast("timestamp_ntz"))
+        so_far = (F.col("received_at") < moment(up.received_at)) | (
+            (F.col("received_at") == moment(up.received_at))
             & (F.col("upload_id") <= F.lit(up.upload_id))
         )
         saved = [v for v in versions if v.saved_at is not None and v.saved_at <= up.received_at]

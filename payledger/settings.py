@@ -114,7 +114,8 @@ def in_force(settings: DataFrame, at: dt.datetime | None = None) -> PayoutSettin
     """
     df = settings.select(*_FIELDS)
     if at is not None:
-        before = df.filter(F.col("saved_at") <= F.lit(at))
+        stamp = F.lit(at.isoformat(sep=" ")).cast(df.schema["saved_at"].dataType)
+        before = df.filter(F.col("saved_at") <= stamp)
         rows = before.orderBy(F.col("saved_at").desc(), F.col("settings_id").desc()).limit(1).collect()
         if rows:
             return _from_row(rows[0])

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.functions.parsing import moment
+
 MARKETPLACE = "marketplace_lines"
 BACKOFFICE = "backoffice_lines"
 LISTINGS = "listings"
@@ -104,4 +106,4 @@ def received_filter(df: DataFrame, received_by: dt.datetime | None) -> DataFrame
     """Lines received at or before a moment (pushed into the Parquet scan)."""
     if received_by is None:
         return df
-    return df.filter(F.col("received_at") <= F.lit(received_by).cast("timestamp_ntz"))
+    return df.filter(F.col("received_at") <= moment(received_by))
