@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.functions.parsing import moment
+from payledger.functions.parsing import moment, money
+from payledger.sources.store import materialize
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from payledger.operators import ledger as L
@@ -106,37 +107,153 @@ REPLAY_SCHEMA = StructType(
 )
 
 
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction uploads numbered 1.. in arrival order (one row per file)."""
+    from payledger.operators.ordering import assign_positions
+
+    up = tables.uploads(spark, data_dir).filter(F.col("feed").isin("marketplace", "backoffice"))
+    up = up.select("upload_id", "received_at")
+    return assign_positions(spark, up, [F.col("received_at"), F.col("upload_id")], "step")
+
+
+def _order_events(market: DataFrame, office: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per order key and upload step: what that upload added to the order.
+
+    Marketplace and non-manual back-office lines are pre-aggregated per
+    (order, step), so an order has at most one row per upload that touched it.
+    """
+    zero = F.lit(0).cast("decimal(28,4)")
+    m = market.join(steps.select("upload_id", "step"), "upload_id").groupBy("order_key", "step").agg(
+        F.count(F.lit(1)).alias("m_lines"),
+        F.sum("net_amount").alias("m_net"),
+        F.sum("item_subtotal").alias("m_subtotal"),
+        F.bool_or(F.col("kind") == "refund").alias("m_refund"),
+        F.bool_or(F.col("kind") == "postage label").alias("m_label"),
+    )
+    only = L.backoffice_only_rows(office.filter(~F.col("is_manual")), dt.date(1970, 1, 1))
+    only = L.finalize(only)
+    lines = office.filter(~F.col("is_manual")).select(
+        "order_key", "upload_id", "line_no", F.coalesce("shipping_cost", zero).alias("ship")
+    )
+    b = (
+        lines.join(only.select("upload_id", "line_no", "net_amount", "customer_payout"), ["upload_id", "line_no"])
+        .join(steps.select("upload_id", "step"), "upload_id")
+        .groupBy("order_key", "step")
+        .agg(
+            F.count(F.lit(1)).alias("b_lines"),
+            F.sum("ship").alias("b_ship"),
+            F.sum("net_amount").alias("b_net"),
+            F.sum("customer_payout").alias("b_payout"),
+        )
+    )
+    return m.join(b, ["order_key", "step"], "full")
+
+
+def _order_state(events: DataFrame, s) -> DataFrame:
+    """Each order's contribution to the ledger totals after each step that touched it."""
+    from pyspark.sql import Window
+
+    upto = Window.partitionBy("order_key").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = events.select(
+        "order_key",
+        "step",
+        F.coalesce(F.sum("m_lines").over(upto), F.lit(0)).alias("m_lines"),
+        F.sum("m_net").over(upto).alias("net_amount"),
+        F.sum("m_subtotal").over(upto).alias("item_subtotal"),
+        F.coalesce(F.max("m_refund").over(upto), F.lit(False)).alias("_refund"),
+        F.coalesce(F.max("m_label").over(upto), F.lit(False)).alias("has_postage_label"),
+        F.coalesce(F.sum("b_lines").over(upto), F.lit(0)).alias("b_lines"),
+        F.sum("b_ship").over(upto).alias("_ship"),
+        F.coalesce(F.sum("b_net").over(upto), F.lit(0)).alias("b_net"),
+        F.coalesce(F.sum("b_payout").over(upto), F.lit(0)).alias("b_payout"),
+    ).withColumns(
+        {
+            "order_type": F.when(F.col("_refund"), F.lit("refund"))
+            .when(F.col("has_postage_label"), F.lit("postage_label"))
+            .otherwise(F.lit("order")),
+            "shipping_cost": F.when(F.col("b_lines") > 0, F.col("_ship")),
+        }
+    )
+    charged = run.withColumns(L.charge_columns(s))
+    market = F.col("m_lines") > 0
+    zero = F.lit(0).cast("decimal(18,2)")
+    return charged.select(
+        "order_key",
+        "step",
+        F.when(market, F.lit(1)).otherwise(F.col("b_lines")).cast("bigint").alias("rows"),
+        F.when(market, money("net_amount")).otherwise(F.col("b_net")).alias("net"),
+        F.when(market, money("customer_payout")).otherwise(F.col("b_payout")).alias("payout"),
+        F.when(market, money("vat_amount")).otherwise(zero).alias("vat"),
+        F.when(market & F.col("has_refund"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("refunded"),
+    )
+
+
+REPLAY_METRICS = ["rows", "net", "payout", "vat", "refunded"]
+
+
+def _deltas(state: DataFrame) -> DataFrame:
+    """Change of each order's contribution at each step that touched it."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("order_key").orderBy("step")
+    return state.select(
+        "step", *[(F.col(m) - F.coalesce(F.lag(m).over(w), F.lit(0))).alias(m) for m in REPLAY_METRICS]
+    )
+
+
 def upload_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger totals after each transaction upload, replayed in arrival order.
 
-    Each step is one distributed aggregate over the written histories
-    restricted to the uploads so far; the per-step totals (one row per
-    upload) are assembled into the result.
+    One pass, no per-upload rebuild: every order's contribution to the totals
+    is worked out at each upload that touched it (windows per order key over
+    at most one pre-aggregated row per upload), its changes are summed per
+    step, and a running sum over the steps gives the totals.  Each step uses
+    the settings saved at or before its arrival (the earliest if none); each
+    settings version is applied to the same written events.
     """
+    from pyspark.sql import Window
+
     market, office = base.canonical_histories(spark, data_dir)
+    steps = materialize(spark, _steps(spark, data_dir), "replay-steps")
+    events = materialize(spark, _order_events(market, office, steps), "replay-events")
     versions = all_versions(tables.settings(spark, data_dir))
-    steps = (
-        tables.uploads(spark, data_dir)
-        .filter(F.col("feed").isin("marketplace", "backoffice"))
-        .select("upload_id", "received_at")
-        .orderBy("received_at", "upload_id")
-        .collect()
+
+    manual = L.finalize(L.manual_rows(office, base.PROCESSING_DAY)).join(steps.select("upload_id", "step"), "upload_id")
+    manual = manual.select(
+        "step",
+        F.lit(1).cast("bigint").alias("rows"),
+        F.col("net_amount").alias("net"),
+        F.col("customer_payout").alias("payout"),
+        F.lit(0).cast("decimal(18,2)").alias("vat"),
+        F.lit(0).cast("bigint").alias("refunded"),
     )
-    rows = []
-    for i, up in enumerate(steps, start=1):
-        so_far = (F.col("received_at") < moment(up.received_at)) | (
-            (F.col("received_at") == moment(up.received_at))
-            & (F.col("upload_id") <= F.lit(up.upload_id))
+    version_at = F.lit(versions[0].settings_id)
+    for v in versions:
+        if v.saved_at is not None:
+            version_at = F.when(F.col("received_at") >= moment(v.saved_at), F.lit(v.settings_id)).otherwise(version_at)
+    running = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = []
+    for v in versions:
+        per_step = (
+            _deltas(_order_state(events, v))
+            .unionByName(manual)
+            .groupBy("step")
+            .agg(*[F.sum(m).alias(m) for m in REPLAY_METRICS])
         )
-        saved = [v for v in versions if v.saved_at is not None and v.saved_at <= up.received_at]
-        s = saved[-1] if saved else versions[0]
-        ledger = L.build_ledger(market.filter(so_far), office.filter(so_far), s, up.received_at.date())
-        t = ledger.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("net_amount"), F.lit(0)).alias("net"),
-            F.coalesce(F.sum("customer_payout"), F.lit(0)).alias("pay"),
-            F.coalesce(F.sum("vat_amount"), F.lit(0)).alias("vat"),
-            F.count_if("has_refund").alias("ref"),
-        ).first()
-        rows.append((i, up.upload_id, t.n, t.net, t.pay, t.vat, t.ref))
-    return spark.createDataFrame(rows, REPLAY_SCHEMA)
+        # one row per upload: the running sum runs over the uploads, not the lines
+        totals = steps.join(per_step, "step", "left").select(
+            "step", "upload_id", "received_at", *[F.sum(F.coalesce(m, F.lit(0))).over(running).alias(m) for m in REPLAY_METRICS]
+        )
+        parts.append(totals.filter(version_at == F.lit(v.settings_id)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        F.col("step").cast("bigint").alias("step"),
+        "upload_id",
+        F.col("rows").cast("bigint").alias("ledger_rows"),
+        F.col("net").cast("decimal(18,2)").alias("total_net"),
+        F.col("payout").cast("decimal(18,2)").alias("total_payout"),
+        F.col("vat").cast("decimal(18,2)").alias("total_vat"),
+        F.col("refunded").cast("bigint").alias("refunded_orders"),
+    )
