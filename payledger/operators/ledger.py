@@ -125,9 +125,9 @@ def marketplace_rollup(marketplace: DataFrame, keywords: list[str] | None = None
         F.min_by(F.coalesce(usable_sku("sku"), F.lit(UNKNOWN_SKU)), arr).alias("line_sku"),
         F.min_by(title, F.when(title_ok, arr)).alias("_title"),
         *[F.sum(c).cast(AMOUNT).alias(c) for c in MARKETPLACE_MONEY],
-        F.bool_or(kind == "refund").alias("_any_refund"),
-        F.bool_or(kind == "postage label").alias("has_postage_label"),
-        F.bool_or(disputed).alias("verify_flag"),
+        F.coalesce(F.bool_or(kind == "refund"), F.lit(False)).alias("_any_refund"),
+        F.coalesce(F.bool_or(kind == "postage label"), F.lit(False)).alias("has_postage_label"),
+        F.coalesce(F.bool_or(disputed), F.lit(False)).alias("verify_flag"),
         F.count(F.lit(1)).alias("lines"),
     )
 
