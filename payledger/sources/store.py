@@ -3,18 +3,17 @@ append-only line store behind the upload jobs.
 
 Layout of a store rooted at ``root``::
 
-    root/marketplace_history/upload_id=<id>/   new lines of one upload (+ fingerprint)
-    root/backoffice_history/upload_id=<id>/
-    root/ingest_log/upload_id=<id>/            one row: counts and arrival of that upload
-    root/listings/version=<n>/                 listings snapshots, newest wins
-    root/ledger/version=<n>/                   ledger builds, newest wins
-    root/ledger_state/version=<n>/             settings and history size each build used
-
-Each upload writes only its own directory, and only after anti-joining the
-uploads that arrived before it, so replaying an upload is a no-op.  Tables
-with versions are replaced by writing a new version and never patched in
-place; readers take the highest committed version, so a stopped job leaves
-the previous version in force.
+    root/marketplace_history/batch=<n>/   lines first stored by ingest batch n (+ fingerprint)
+    root/backoffice_history/batch=<n>/
+    root/ingest_log/batch=<n>/            one row per upload of batch n: its counts
+    root/listings/version=<n>/            listings snapshots, newest wins
+    root/ledger/version=<n>/              ledger builds, newest wins
+    root/ledger_state/version=<n>/        settings and history size each build used
+
+Every write creates a new numbered folder and nothing is patched in place.
+Readers take only committed folders (those holding the commit marker), so a
+job stopped half-way leaves no trace and can simply run again: a batch
+anti-joins everything already stored, so replaying uploads stores nothing.
 """
 
 from __future__ import annotations
@@ -92,8 +91,18 @@ class LineStore:
     def history_path(self, feed: str) -> str:
         return f"{self.root}/{feed}_history"
 
-    def _upload_dir(self, feed: str, upload_id: int) -> str:
-        return f"{self.history_path(feed)}/upload_id={upload_id}"
+    def _committed(self, path: str) -> list[str]:
+        return [f"{path}/batch={b}" for b in sorted(committed_children(self.spark, path, "batch"), key=int)]
+
+    def _next_batch(self, path: str) -> int:
+        taken = [int(b) for b in partition_dirs(self.spark, path, "batch")]
+        return max(taken) + 1 if taken else 1
+
+    def _read_batches(self, path: str) -> DataFrame | None:
+        paths = self._committed(path)
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", path).parquet(*paths).drop("batch")
 
     # -- ingest log ------------------------------------------------------
     LOG_SCHEMA = StructType(
@@ -109,51 +118,36 @@ class LineStore:
     )
 
     def ingest_log(self) -> DataFrame:
-        path = f"{self.root}/ingest_log"
-        if not partition_dirs(self.spark, path, "upload_id"):
-            return self.spark.createDataFrame([], self.LOG_SCHEMA)
-        return self.spark.read.parquet(path).withColumn("upload_id", F.col("upload_id").cast("bigint"))
-
-    def done_uploads(self, feed: str) -> dict[int, dt.datetime]:
-        """Uploads of a feed already ingested, with their arrival time (small)."""
-        log = self.ingest_log().filter(F.col("feed") == feed).select("upload_id", "received_at")
-        return {r.upload_id: r.received_at for r in log.collect()}
+        """Counts of every ingested upload (one row per upload and ingest)."""
+        log = self._read_batches(f"{self.root}/ingest_log")
+        return log if log is not None else self.spark.createDataFrame([], self.LOG_SCHEMA)
 
     # -- histories -------------------------------------------------------
     def history(self, feed: str) -> DataFrame | None:
         """The stored history of a feed, or None before its first line."""
-        path = self.history_path(feed)
-        if not partition_dirs(self.spark, path, "upload_id"):
-            return None
-        return self.spark.read.parquet(self.history_path(feed)).withColumn(
-            "upload_id", F.col("upload_id").cast("bigint")
-        )
+        return self._read_batches(self.history_path(feed))
 
     def ingest(self, feed: str, lines: DataFrame) -> DataFrame:
         """Store the new lines of a batch of uploads; returns per-upload counts."""
         return self.ingest_with_new(feed, lines)[0]
 
     def ingest_with_new(self, feed: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store the new lines of a batch of uploads; returns per-upload counts.
+        """Store the new lines of a batch of uploads.
 
         Within the batch the first line of each fingerprint in arrival order
         is kept; it is stored unless the history already holds the
-        fingerprint.  Only the folders of uploads that stored lines are
-        written (dynamic partition overwrite), so replaying uploads stores
-        nothing and leaves their folders as they were.  Returns the counts
-        and the newly stored lines.
+        fingerprint.  The new lines land in one new batch folder, so nothing
+        stored is ever rewritten.  Returns the per-upload counts and the
+        newly stored lines.
         """
         batch = dedup.with_fingerprint(lines)
         firsts = dedup.first_arrivals(batch)
         stored = self.history(feed)
         new = firsts if stored is None else firsts.join(stored.select("fingerprint"), "fingerprint", "left_anti")
-        new = materialize(self.spark, new, f"{feed}-new")
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upload_id")
-            .parquet(self.history_path(feed))
-        )
+        path = self.history_path(feed)
+        number = self._next_batch(path)
+        new.write.mode("overwrite").parquet(f"{path}/batch={number}")
+        new = self.spark.read.parquet(f"{path}/batch={number}")
         per_upload = batch.groupBy("upload_id", "received_at").agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count_distinct("fingerprint").alias("_distinct"),
@@ -168,14 +162,10 @@ class LineStore:
             (F.col("_distinct") - F.coalesce("new_lines", F.lit(0))).cast("bigint").alias("skipped_lines"),
             (F.col("line_count") - F.col("_distinct")).cast("bigint").alias("in_file_repeats"),
         )
-        counts = materialize(self.spark, counts, f"{feed}-counts")
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upload_id")
-            .parquet(f"{self.root}/ingest_log")
-        )
-        return counts, new
+        log = f"{self.root}/ingest_log"
+        log_number = self._next_batch(log)
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{log}/batch={log_number}")
+        return self.spark.read.parquet(f"{log}/batch={log_number}"), new
 
     def stored_lines(self) -> dict[str, int]:
         """Lines stored per feed so far, from the ingest log (one row per upload)."""
