@@ -63,10 +63,6 @@ def money(c: str | Column) -> Column:
     return F.bround(col_of(c), 2).cast(MONEY)
 
 
-def money_or_zero(c: str | Column) -> Column:
-    return F.coalesce(money(c), F.lit(Decimal("0.00")).cast(MONEY))
-
-
 def moment(x) -> Column:
     """A wall-clock moment as a timestamp_ntz literal, free of any time zone."""
     return F.lit(x.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from payledger.functions.parsing import MONEY, amount_or_zero
 from payledger.functions.periods import GRAINS, period_label, period_start
-from payledger.functions.text import UNKNOWN_SKU, short_title, utrim
+from payledger.functions.text import short_title, sku_or_unknown, utrim
 
 STOCK = DecimalType(38, 8)
 
@@ -47,7 +47,7 @@ def measures(ledger: DataFrame) -> DataFrame:
     """House earnings, total fees, named SKU and short title per ledger row."""
     return ledger.withColumns(
         {
-            "sku": F.coalesce("sku", F.lit(UNKNOWN_SKU)),
+            "sku": sku_or_unknown("sku"),
             "house_earnings": (F.col("net_amount") - F.col("customer_payout")).cast(MONEY),
             "fees": (
                 F.col("final_value_fee_fixed")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.parsing import MONEY, money
-from payledger.functions.text import UNKNOWN_SKU
 from payledger.operators import ledger as L
 from payledger.operators import summaries as S
 from payledger.plans import base

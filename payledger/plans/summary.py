@@ -134,8 +134,6 @@ def owner_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_sku_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payout, net and row count per owner and SKU, with the share of the owner's payout."""
-    from pyspark.sql import Window
-
     pairs = _measured(spark, data_dir).groupBy("owner", "sku").agg(
         F.count(F.lit(1)).alias("row_count"),
         S.total("net_amount").alias("net_amount"),

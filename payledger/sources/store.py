@@ -18,7 +18,6 @@ anti-joins everything already stored, so replaying uploads stores nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +47,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders ``prefix=<value>`` that hold a commit marker."""
     fs, p = _fs(spark, path)
