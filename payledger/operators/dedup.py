@@ -102,15 +102,20 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line position that is not the kept line of its fingerprint."""
+    """Every distinct line position that is not the kept line of its fingerprint.
+
+    The kept line of each fingerprint comes from a partial aggregation (one
+    row per fingerprint and map task before the shuffle), then is joined
+    back to the positions; a heavily repeated line never gathers all its
+    copies in one window.
+    """
     lines = with_fingerprint(lines).withColumn("_exact", exact_content(lines.columns))
     positions = lines.dropDuplicates(["upload_id", "line_no"])
-    w = Window.partitionBy("fingerprint").orderBy(*ARRIVAL).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    kept = positions.groupBy("fingerprint").agg(
+        F.min(F.struct(*[F.col(c) for c in ARRIVAL], F.col("_exact"))).alias("_kept")
     )
-    kept = F.first(F.struct("upload_id", "line_no", "_exact")).over(w)
     return (
-        positions.withColumn("_kept", kept)
+        positions.join(kept, "fingerprint")
         .filter(
             (F.col("_kept.upload_id") != F.col("upload_id")) | (F.col("_kept.line_no") != F.col("line_no"))
         )
