@@ -34,10 +34,14 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared folder and read it back.
 
     Cuts the lineage of an intermediate that several branches read, so the
-    work behind it runs once and a lost executor does not recompute it.
+    work behind it runs once and a lost executor does not recompute it.  The
+    folder is made by this call and is removed when the session's JVM shuts
+    down.
     """
     path = fresh_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
     return spark.read.parquet(path)
 
 
