@@ -15,7 +15,16 @@ from payledger.plans import base
 from payledger.plans.report import run_transaction_report
 from payledger.session import fresh_dir
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Values are written and read exactly: Spark's CSV writer trims surrounding
+# spaces unless told not to, and a padded SKU or owner is a different one.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 REPORT_FILE_SCHEMA = StructType(
     [
