@@ -130,13 +130,17 @@ def stream_owner_payout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dispute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per order key, on its first stored dispute-type line.
+    """One alert per order key, on its first stored dispute-type line."""
+    return dispute_alerts(spark, data_dir, new_store(spark, "alert-stream"))
+
+
+def dispute_alerts(spark: SparkSession, data_dir: str, store: LineStore) -> DataFrame:
+    """Raise dispute alerts from the marketplace stream into ``store``; returns all alerts.
 
     Alerts of a micro-batch are written to that batch's own folder after
     removing keys alerted by other batches, so a replayed batch rewrites the
     same alerts and a restart never alerts twice.
     """
-    store = new_store(spark, "alert-stream")
     keywords = base.settings_in_force(spark, data_dir).keywords
     path = f"{store.root}/alerts"
 
