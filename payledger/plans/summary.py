@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,3 +226,52 @@ def formatted_owner_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         pounds("customer_payout").alias("customer_payout"),
         share.alias("payout_share"),
     )
+
+
+PARTS_TOLERANCE = Decimal("0.02")
+
+
+def ledger_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation checks over one written ledger, one row per check.
+
+    ledger_vs_owner: ledger payout against the owner summary's total.
+    ledger_vs_pivot: ledger payout against the monthly SKU payout cells plus
+    the payout of undated rows.  payout_parts: rows whose payout misses net
+    less shipping, refund fee, return postage and VAT by more than 0.02.
+    unique_rows: row count against distinct row keys.
+    """
+    measured = _measured(spark, data_dir, stored=True)
+    payout = S.total("customer_payout")
+    ledger_total = measured.agg(payout.alias("v"))
+    owner_total = S.owner_summary(measured).agg(S.total("customer_payout").alias("v"))
+    cells = S.sku_period_totals(measured, {"payout": S.METRICS["payout"]}, ["month"]).agg(S.total("value").alias("v"))
+    undated = measured.filter(F.col("transaction_date").isNull()).agg(payout.alias("v"))
+    parts = (
+        F.col("net_amount") - F.col("shipping_cost") - F.col("refund_fee") - F.col("return_postage") - F.col("vat_amount")
+    )
+    off = measured.agg(F.count_if(F.abs(F.col("customer_payout") - parts) > F.lit(PARTS_TOLERANCE)).alias("v"))
+    rows = measured.agg(F.count(F.lit(1)).alias("v"))
+    keys = measured.select("source", "upload_id", "line_no").distinct().agg(F.count(F.lit(1)).alias("v"))
+
+    pivot_side = cells.unionByName(undated).agg(F.sum("v").alias("v"))
+    zero = spark.range(1).select(F.lit(0).alias("v"))
+    sides = [
+        ("ledger_vs_owner", ledger_total, owner_total),
+        ("ledger_vs_pivot", ledger_total, pivot_side),
+        ("payout_parts", off, zero),
+        ("unique_rows", rows, keys),
+    ]
+    values = None
+    for name, left, right in sides:
+        for side, df in (("left", left), ("right", right)):
+            part = df.select(F.lit(name).alias("check_name"), F.lit(side).alias("side"), F.col("v").cast(MONEY).alias("v"))
+            values = part if values is None else values.unionByName(part)
+    # one row per check: its two single-row sides side by side
+    return (
+        values.groupBy("check_name")
+        .agg(
+            F.max(F.when(F.col("side") == "left", F.col("v"))).alias("left_value"),
+            F.max(F.when(F.col("side") == "right", F.col("v"))).alias("right_value"),
+        )
+        .withColumn("passed", F.col("left_value") == F.col("right_value"))
+    )

@@ -45,3 +45,22 @@ def test_export_reads_back_the_report(spark, data_root, tmp_path):
     assert (tmp_path / "export" / "owner_summary").exists() and (tmp_path / "export" / "sku_period_totals").exists()
     owners = pd.Series([p.name for p in (tmp_path / "export" / "report").iterdir() if p.name.startswith("owner=")])
     assert len(owners) == expected.select("owner").distinct().count()
+
+
+def test_consistency_checks_pass(spark, data_root):
+    import duckdb
+
+    from payledger.plans import summary
+    from test_oracle import SQL, TABLES
+
+    for folder in ("sf0.001", "odd"):
+        path = f"{data_root}/{folder}"
+        rows = {r.check_name: r for r in summary.ledger_consistency_checks(spark, path).collect()}
+        assert set(rows) == {"ledger_vs_owner", "ledger_vs_pivot", "payout_parts", "unique_rows"}
+        assert all(r.passed for r in rows.values()), rows
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+        total, n = con.execute(f"SELECT sum(customer_payout), count(*) FROM ({SQL})").fetchone()
+        assert rows["ledger_vs_owner"].left_value == total
+        assert rows["unique_rows"].left_value == n
