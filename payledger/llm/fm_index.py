@@ -12,12 +12,12 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in sorted order, by doubling the compared length."""
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    step, order = 1, np.argsort(rank, kind="stable")
+    step, order = 1, np.argsort(rank)
     while n and step < n:
         follow = np.zeros(n, np.int64)
         follow[: n - step] = rank[step:] + 1
         both = rank * (n + 1) + follow
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
         new = np.cumsum(np.concatenate([[0], both[order[1:]] != both[order[:-1]]]))
         rank[order] = new
         if new[-1] == n - 1:

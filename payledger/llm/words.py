@@ -51,6 +51,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def prefix_hash(values: np.ndarray, seed: int = 0) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function of start and length that gives a 64-bit key of that stretch of ``values`` (0 to 511)."""
+    power, inverse = _powers(1 << max(20, int(len(values)).bit_length()))
+    letters = mix(np.arange(1, 513, dtype=np.uint64) + np.uint64(seed * 1000)) | np.uint64(1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(letters[values] * power[: len(values)], out=total[1:])
+    return lambda start, length: mix((total[start + length] - total[start]) * inverse[start])
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column one after another, and the n+1 boundaries; null is the empty text."""
     column = column.cast(pa.large_string()).fill_null("")
