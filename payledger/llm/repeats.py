@@ -174,21 +174,26 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     spans = runs.where("size(runs) > 0").select(
         F.col("doc_id").alias("_id"), F.col("body").alias("_body"),
         F.transform("runs", lambda r: F.struct((F.col("first") + r["first"]).alias("first"), (F.col("first") + r["last"] + LENGTH).alias("end"))).alias("spans"),
-    ).groupBy("_id", "_body").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("_spans"))
+    ).groupBy("_id", "_body").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    spans = spans.mapInArrow(_merge, ", ".join(f"{c} {t}" for c, t in spans.dtypes))
     same = carried.doc_id.eqNullSafe(spans["_id"]) & (F.xxhash64(carried.text) == spans["_body"])
-    return carried.join(spans, same, "left").select(*carried.columns, _merge(F.col("_spans")).alias("repeats"))
-
-
-def _merge(spans: F.Column) -> F.Column:
-    """Join ordered ranges that touch or overlap."""
-    kind = "array<struct<first:int,end:int>>"
-    reach = F.transform(spans, lambda s: s["end"])
-    opens = F.filter(F.transform(spans, lambda s, i: F.when((i == 0) | (s["first"] > F.get(reach, i - 1)), i)), lambda i: i.isNotNull())
-    # Ranges come from windows of one length in order of their start, so their ends are in order as well.
-    merged = F.transform(opens, lambda i, n: F.struct(
-        F.get(spans, i)["first"].alias("first"), F.get(reach, F.coalesce(F.get(opens, n + 1), F.size(spans)) - 1).alias("end")
-    ))
-    return F.coalesce(merged.cast(kind), F.array().cast(kind))
+    none = F.array().cast(dict(spans.dtypes)["_spans"])
+    return carried.join(spans, same, "left").select(*carried.columns, F.coalesce("_spans", none).alias("repeats"))
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Order the ranges of each text and join those that touch or overlap."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column(2).to_pylist():
+            out: list[dict[str, int]] = []
+            for span in sorted(spans, key=lambda s: s["first"]):
+                if out and span["first"] <= out[-1]["end"]:
+                    out[-1]["end"] = max(out[-1]["end"], span["end"])
+                else:
+                    out.append(span)
+            merged.append(out)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(merged, batch.column(2).type)], batch.schema.names)
 
 
 def cut_repeats(found: DataFrame) -> DataFrame:
