@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions.fingerprint import SEPARATOR, NULL_MARKER, content_columns, fingerprint
+from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
 
+IDENTITY_COLUMNS = {*MARKETPLACE_COLUMNS, *BACKOFFICE_COLUMNS}
 ARRIVAL = ("received_at", "upload_id", "line_no")
 
 
@@ -28,9 +30,15 @@ def arrival_key() -> "F.Column":
 
 
 def with_fingerprint(lines: DataFrame) -> DataFrame:
+    """Add the fingerprint of each line's known columns.
+
+    Columns that later exports add are stored but don't tell lines apart, so a line that comes again
+    in a wider export is still the same line.  Tables of neither feed are identified by all columns.
+    """
     if "fingerprint" in lines.columns:
         return lines
-    return lines.withColumn("fingerprint", fingerprint(lines.columns))
+    known = [c for c in lines.columns if c in IDENTITY_COLUMNS]
+    return lines.withColumn("fingerprint", fingerprint(known if "order_number" in known else lines.columns))
 
 
 def exact_content(columns) -> "F.Column":

@@ -69,23 +69,22 @@ def unmatched_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-BUYER_RSD = 0.01
+BUYER_LG_REGISTERS = 14
 
 
 def approx_distinct_buyers_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per resolved SKU over sale lines (HyperLogLog++).
+    """Estimated distinct buyers per resolved SKU over sale lines (HyperLogLog sketches).
 
     Sketches are built map-side per partition and merged after the shuffle,
     so a SKU holding a large share of the lines costs no single task more
-    than its partial sketches.  ``rsd`` 0.01 (2^14 registers) keeps counts
-    below a thousand within a few buyers and larger ones within about 1.5%;
-    a finer sketch quadruples the buffer per SKU for little gain.
+    than its partial sketches.  A sketch of 2^14 registers is exact to a buyer or two below a
+    thousand buyers and within about 1.5% above.
     """
     market, office = base.canonical_histories(spark, data_dir)
     lines = L.enriched_lines(market.filter((F.col("kind") == "order") & F.col("buyer_ref").isNotNull()),
                              L.backoffice_order_info(office))
     return lines.groupBy(F.col("resolved_sku").alias("sku")).agg(
-        F.approx_count_distinct("buyer_ref", BUYER_RSD).cast("bigint").alias("buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("buyer_ref", BUYER_LG_REGISTERS)).alias("buyers"),
         F.count(F.lit(1)).alias("sale_lines"),
     )
 

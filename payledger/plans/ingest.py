@@ -28,7 +28,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     if problems:
         raise ValueError("; ".join(problems))
     store = new_store(spark, f"{feed}-ingest")
-    store.ingest(feed, tables.spread(lines))
+    store.ingest(feed, lines)
     return store.history(feed)
 
 

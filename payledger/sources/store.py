@@ -96,11 +96,13 @@ class LineStore:
         taken = [int(b) for b in partition_dirs(self.spark, path, "batch")]
         return max(taken) + 1 if taken else 1
 
-    def _read_batches(self, path: str) -> DataFrame | None:
+    def _read_batches(self, path: str, before: int | None = None) -> DataFrame | None:
         paths = self._committed(path)
+        if before is not None:
+            paths = [p for p in paths if int(p.rsplit("=", 1)[1]) < before]
         if not paths:
             return None
-        return self.spark.read.option("basePath", path).parquet(*paths).drop("batch")
+        return self.spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*paths).drop("batch")
 
     # -- ingest log ------------------------------------------------------
     LOG_SCHEMA = StructType(
@@ -129,7 +131,7 @@ class LineStore:
         """Store the new lines of a batch of uploads; returns per-upload counts."""
         return self.ingest_with_new(feed, lines)[0]
 
-    def ingest_with_new(self, feed: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def ingest_with_new(self, feed: str, lines: DataFrame, epoch: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Store the new lines of a batch of uploads.
 
         Within the batch the first line of each fingerprint in arrival order
@@ -137,13 +139,18 @@ class LineStore:
         fingerprint.  The new lines land in one new batch folder, so nothing
         stored is ever rewritten.  Returns the per-upload counts and the
         newly stored lines.
+
+        A stream passes the ``epoch`` of its micro-batch.  The batch then
+        writes to the folder of that number and compares only with earlier
+        ones, so a replay after a stop overwrites its own lines and returns
+        them as new again.
         """
         batch = dedup.with_fingerprint(lines)
         firsts = dedup.first_arrivals(batch)
-        stored = self.history(feed)
-        new = firsts if stored is None else firsts.join(stored.select("fingerprint"), "fingerprint", "left_anti")
         path = self.history_path(feed)
-        number = self._next_batch(path)
+        number = self._next_batch(path) if epoch is None else epoch + 1
+        stored = self._read_batches(path, before=number)
+        new = firsts if stored is None else firsts.join(stored.select("fingerprint"), "fingerprint", "left_anti")
         new.write.mode("overwrite").parquet(f"{path}/batch={number}")
         new = self.spark.read.parquet(f"{path}/batch={number}")
         per_upload = batch.groupBy("upload_id", "received_at").agg(
@@ -161,7 +168,8 @@ class LineStore:
             (F.col("line_count") - F.col("_distinct")).cast("bigint").alias("in_file_repeats"),
         )
         log = f"{self.root}/ingest_log"
-        log_number = self._next_batch(log)
+        # Streams of different feeds share the log: each has its own numbers there.
+        log_number = self._next_batch(log) if epoch is None else 2 * number + (feed == "marketplace")
         counts.coalesce(1).write.mode("overwrite").parquet(f"{log}/batch={log_number}")
         return self.spark.read.parquet(f"{log}/batch={log_number}"), new
 
@@ -170,6 +178,15 @@ class LineStore:
         rows = self.ingest_log().groupBy("feed").agg(F.sum("new_lines").alias("n")).collect()
         return {r.feed: int(r.n or 0) for r in rows}
 
+    # -- parts written by micro-batches ------------------------------------
+    def put_part(self, name: str, epoch: int, rows: DataFrame) -> None:
+        """Write one micro-batch's part of a table; a replay overwrites it."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
+
+    def parts(self, name: str) -> DataFrame:
+        """All parts of a table, with the ``epoch`` that each row came from."""
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
     # -- versioned tables ------------------------------------------------
     def _versions(self, name: str) -> list[int]:
         return sorted(int(v) for v in committed_children(self.spark, f"{self.root}/{name}", "version"))

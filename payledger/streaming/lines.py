@@ -26,18 +26,15 @@ from payledger.sources import tables
 from payledger.sources.store import LineStore, materialize
 from payledger.sources.store import partition_dirs
 
-MAX_FILES_PER_TRIGGER = 1
 
-
-def line_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed table read as a stream of files (one file per micro-batch)."""
+def line_stream(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """A feed table read as a stream of files, all that have arrived or ``files_per_batch`` at a time."""
     name = FEEDS[feed]
     schema = tables.table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
-    )
+    stream = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
 
 
 def run_stream(
@@ -52,7 +49,7 @@ def run_stream(
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        counts, new = store.ingest_with_new(feed, batch)
+        _, new = store.ingest_with_new(feed, batch, epoch)
         if on_new is not None:
             on_new(new, epoch)
 
@@ -69,7 +66,9 @@ def run_stream(
 def _ledger_refresher(store: LineStore, settings: PayoutSettings, as_of: dt.date, after=None):
     def on_new(new: DataFrame, epoch: int) -> None:
         if not new.isEmpty():
-            if refresh_ledger(store, settings, as_of) and after is not None:
+            refresh_ledger(store, settings, as_of)
+            # Also when the ledger was current: the run before may have stopped between the two.
+            if after is not None and store.current("ledger") is not None:
                 after(epoch)
 
     return on_new
@@ -158,11 +157,10 @@ def dispute_alerts(spark: SparkSession, data_dir: str, store: LineStore) -> Data
             F.col("f.line_no").alias("alert_line_no"),
             F.col("f.received_at").alias("alerted_at"),
         )
-        others = [e for e in partition_dirs(spark, path, "epoch") if int(e) != epoch]
-        if others:
-            earlier = spark.read.parquet(path).filter(F.col("epoch") != epoch).select("order_key")
+        if any(int(e) < epoch for e in partition_dirs(spark, path, "epoch")):
+            earlier = store.parts("alerts").filter(F.col("epoch") < epoch).select("order_key")
             first = first.join(earlier, "order_key", "left_anti")
-        first.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        store.put_part("alerts", epoch, first)
 
     run_stream(spark, data_dir, store, "marketplace", on_new)
     return spark.read.parquet(path).select("order_key", "dispute_type", "alert_upload_id", "alert_line_no", "alerted_at")
@@ -179,18 +177,13 @@ def stream_daily_marketplace_net(spark: SparkSession, data_dir: str) -> DataFram
             F.sum("net_amount").alias("net_amount"),
             F.count_if(F.col("kind") == "refund").alias("refund_lines"),
         )
-        old = store.current("daily_net")
-        merged = delta if old is None else old.unionByName(delta)
-        fresh = merged.groupBy("day").agg(
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.sum("net_amount").cast("decimal(18,4)").alias("net_amount"),
-            F.sum("refund_lines").cast("bigint").alias("refund_lines"),
-        )
-        store.replace("daily_net", materialize(spark, fresh, "daily"))
+        store.put_part("daily_net", epoch, delta)
 
     run_stream(spark, data_dir, store, "marketplace", on_new)
-    return store.current("daily_net").select(
-        "day", "lines", F.bround("net_amount", 2).cast("decimal(18,2)").alias("net_amount"), "refund_lines"
+    return store.parts("daily_net").groupBy("day").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.bround(F.sum("net_amount"), 2).cast("decimal(18,2)").alias("net_amount"),
+        F.sum("refund_lines").cast("bigint").alias("refund_lines"),
     )
 
 
@@ -209,16 +202,11 @@ def stream_late_line_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(lag > LATE_AFTER_DAYS).alias("late_lines"),
             F.max(lag).alias("max_lag_days"),
         )
-        old = store.current("late_lines")
-        merged = delta if old is None else old.unionByName(delta)
-        fresh = merged.groupBy("upload_id").agg(
-            F.first("received_at").alias("received_at"),
-            F.sum("late_lines").cast("bigint").alias("late_lines"),
-            F.max("max_lag_days").cast("int").alias("max_lag_days"),
-        )
-        store.replace("late_lines", materialize(spark, fresh, "late"))
+        store.put_part("late_lines", epoch, delta)
 
     run_stream(spark, data_dir, store, "marketplace", on_new)
-    return store.current("late_lines").filter(F.col("late_lines") > 0).select(
-        "upload_id", "received_at", "late_lines", "max_lag_days"
-    )
+    return store.parts("late_lines").groupBy("upload_id").agg(
+        F.first("received_at").alias("received_at"),
+        F.sum("late_lines").cast("bigint").alias("late_lines"),
+        F.max("max_lag_days").cast("int").alias("max_lag_days"),
+    ).filter(F.col("late_lines") > 0)
