@@ -16,8 +16,8 @@ from payledger.sources.store import materialize
 KEEP, OF = 4, 5
 #: Rarity is looked up in a table of this many places; a word gets the count of the most frequent word in its place.
 RARITY_PLACES = 32_768
-#: Pairs up to this number are broadcast to find their lines' words; more are joined with a shuffle.
-BROADCAST_PAIRS = 500_000
+#: The ids in up to this many pairs are broadcast to pick out their lines; more are joined with a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _words(line: Column) -> Column:
@@ -40,11 +40,12 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
 def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Of pairs ``a``, ``b`` of line ids, the later line of each pair that truly matches."""
     pairs = materialize(pairs.sparkSession, pairs.distinct(), "line-pairs")
-    small = pairs.count() <= BROADCAST_PAIRS
-    place = F.struct("doc", "body", "line")
+    ids = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids
+    lines = lines.join(ids, "id", "left_semi")
     for side in ("a", "b"):
-        own = lines.select(F.col("id").alias(side), F.col("words").alias(f"words_{side}"), place.alias(f"place_{side}"))
-        pairs = own.join(F.broadcast(pairs) if small else pairs, side)
+        place = F.struct("doc", "body", "line").alias(f"place_{side}")
+        pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("words").alias(f"words_{side}"), place), side)
     overlap = F.size(F.array_intersect("words_a", "words_b"))
     sizes = F.size("words_a") + F.size("words_b")
     later = F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b"))
