@@ -2,10 +2,10 @@
 
 Two documents are linked when the multisets of their five-word shingles have a Jaccard similarity of
 0.8 or more, and documents joined by links form a class. Texts with the same words are one node from
-the start. In each bucket of a band, members are first compared with the bucket's smallest node only.
-Members that end up in different classes are then compared with each other, unless their similarities
+the start. In each bucket of a band, members are first compared with the bucket's smallest node only,
+then with one more node. Members that end up in different classes are then compared with each other, unless their similarities
 to the smallest node are too far apart for a link (the Jaccard distance obeys the triangle
-inequality), so that no link is lost and a large group costs one comparison per member.
+inequality), so that no link is lost and a large group costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -103,7 +103,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = measured.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     groups = components(links)
 
-    rest = _unlinked(members, measured, groups)
+    known = _placed(members, measured, groups)
+    pairs = _second_comparison(known)
+    links = materialize(spark, _similarity(pairs, texts), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    groups = components(links.union(groups.select("node", "component")))
+
+    rest = _unlinked(_placed(members, measured, groups))
     more = materialize(spark, _similarity(rest, texts), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
     if not more.isEmpty():
         groups = components(more.union(groups.select("node", "component")))
@@ -116,15 +121,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _unlinked(members: DataFrame, measured: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, are in different groups, and may still be similar."""
+def _placed(members: DataFrame, measured: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of each bucket with their similarity to its first node, their group, and the first node's group."""
     known = (
         members.join(measured.select(F.col("a").alias("node"), F.col("b").alias("first"), "similarity"), ["node", "first"])
         .join(groups, "node", "left")
         .select("bucket", "first", "node", "similarity", F.coalesce("component", "node").alias("component"))
     )
     home = groups.select(F.col("node").alias("first"), F.col("component").alias("home"))
-    known = known.join(home, "first", "left").withColumn("home", F.coalesce("home", "first"))
+    return known.join(home, "first", "left").withColumn("home", F.coalesce("home", "first"))
+
+
+def _second_comparison(known: DataFrame) -> DataFrame:
+    """In buckets that hold several groups, pairs of each member with one drawn by hash.
+
+    The draw differs from bucket to bucket, so a member of a large class whose texts are only just similar
+    meets a score of others here and is almost surely linked to one.
+    """
+    drawn = known.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("node", "bucket"), "node", "component")).alias("other"), F.max(F.expr("component <> home")).alias("torn")
+    ).where("torn")
+    apart = known.join(drawn, "bucket").where("component <> other.component")
+    return apart.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct()
+
+
+def _unlinked(known: DataFrame) -> DataFrame:
+    """Pairs that share a bucket, are in different groups, and may still be similar."""
     stray = known.where("component <> home")
     x, y = stray.alias("x"), known.alias("y")
     possible = F.abs(F.col("x.similarity") - F.col("y.similarity")) <= 1 - SIMILARITY + 1e-9
