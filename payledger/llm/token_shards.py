@@ -40,14 +40,38 @@ REMEMBERED = 600_000
 _CHUNKS = re.compile("[^\t-\r \x85\xa0  -     　]+").findall
 
 
+# A chunk that ends in ASCII punctuation after an ASCII letter. An apostrophe may belong to the letters around it.
+_ENDING = re.compile(r"(.*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.S).fullmatch
+_PLAIN = re.compile("[a-z]+").fullmatch
+
+
 class WordEncoder:
-    """Ids of texts under a vocabulary whose tokens never span white space; each distinct word is encoded once."""
+    """Ids of texts under a lower-case vocabulary whose tokens span neither white space nor the end of a word.
+
+    Each distinct word is encoded once. Punctuation behind a word is encoded apart from it, and a word of
+    plain letters, which normalising leaves as it is, goes straight to the library's merge model.
+    """
 
     def __init__(self, definition: str):
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
         self.type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+
+    def _unit(self, unit: str) -> bytes:
+        unit = unit.lower() if unit.isascii() else unit
+        if (ids := self.units.get(unit)) is None:
+            if _PLAIN(unit):
+                found = [token.id for token in self.library.model.tokenize(unit)]
+            else:
+                found = self.library.encode(unit, add_special_tokens=False).ids
+            ids = self.units[unit] = np.array(found, self.type).tobytes()
+        return ids
+
+    def _learn(self, word: str) -> None:
+        parts = _ENDING(word)
+        self.known[word] = b"".join(map(self._unit, parts.groups())) if parts else self._unit(word)
 
     def encode(self, text: str) -> bytes:
         found = _CHUNKS(text)
@@ -58,8 +82,10 @@ class WordEncoder:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
                 new = list(set(found))
-            for word, coded in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(coded.ids, self.type).tobytes()
+            if len(self.units) > REMEMBERED:
+                self.units.clear()
+            for word in new:
+                self._learn(word)
             return b"".join(map(self.known.__getitem__, found))
 
 

@@ -1,6 +1,7 @@
 """Shards against the tokenizers library, and the index against its keys."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -43,6 +44,15 @@ def check(rows, texts, file):
         start += len(ids)
 
 
+def test_words_with_punctuation(file):
+    library, rng = tokenizers.Tokenizer.from_file(file), random.Random(3)
+    library.encode_special_tokens = True
+    encoder = token_shards.WordEncoder(library.to_str())
+    for _ in range(4000):
+        text = "".join(rng.choices("abstTHE'é9.,!<>|#́ \n", k=rng.randint(1, 14)))
+        assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_odd_rows(spark, file, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards, "SHARD_IDS", 40)
     odd = [None, "", " ", "It's 42 o'clock!", "ÀÉ é́ \x1c x\x1cy", "a<|endoftext|>b", "x" * 4000, "　İstanbul ß Σς", "one two " * 60]
