@@ -7,7 +7,7 @@ pair is about one in ten million.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payledger.sources.store import materialize
@@ -15,7 +15,7 @@ from payledger.sources.store import materialize
 #: Similarity 4/5: two sets match when overlap * 9 >= 4 * (size + size).
 KEEP, OF = 4, 5
 #: Rarity is looked up in a table of this many places; a word gets the count of the most frequent word in its place.
-RARITY_PLACES = 32_768
+RARITY_PLACES = 131_072
 #: The ids in up to this many pairs are broadcast to pick out their lines; more are joined with a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
@@ -26,15 +26,34 @@ def _words(line: Column) -> Column:
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """One row per distinct set of words, at its first place; lines without words stay apart."""
-    lines = documents.select(
-        F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "_text")
+    """One row per distinct set of words, at its first place, with its size and parity; lines without words stay apart.
+
+    The parity has one bit per place of a word's hash, set when an odd number of words fall there.
+    """
+    # The plain posexplode would make Spark split every text three times, to filter out empty arrays first.
+    lines = documents.where("text is not null").select(
+        F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.posexplode_outer(F.split("text", "\n")).alias("line", "_text")
     ).select("doc", "body", "line", _words(F.col("_text")).alias("words"))
     blank = F.when(F.size("words") == 0, F.xxhash64("doc", "body", "line"))
     first = lines.groupBy(
         F.coalesce(blank, F.xxhash64("words")).alias("k1"), F.coalesce(blank, F.xxhash64(F.lit(1), "words")).alias("k2")
     ).agg(F.min(F.struct("doc", "body", "line", "words")).alias("first"))
-    return first.select(F.monotonically_increasing_id().alias("id"), "first.*")
+    bit = F.lit(1).cast("bigint")
+    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", bit, w)))
+    return first.select((F.monotonically_increasing_id() + 1).alias("id"), "first.*").select(
+        "*", F.size("words").alias("size"), parity.alias("parity")
+    )
+
+
+def _may_match() -> Column:
+    """Whether sizes and parities of rows ``a`` and ``b`` allow a match.
+
+    The parities differ in no more places than the lines differ in words.
+    """
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return (F.least("a.size", "b.size") * OF >= F.greatest("a.size", "b.size") * KEEP) & (
+        differ * (KEEP + OF) <= F.col("a.size") + F.col("b.size")
+    )
 
 
 def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,9 +81,10 @@ def _close_lines(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(1), F.get("words", F.lit(0)), F.get("words", F.lit(1))),
         F.xxhash64(F.lit(2), F.get("words", size - 1), F.get("words", size - 2)),
     )
-    keyed = lines.select("id", F.struct("doc", "body", "line", "id").alias("place"), F.explode(ends).alias("key"))
-    first = keyed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return keyed.join(first, "key").where("id <> first.id").select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+    keyed = lines.select("id", "size", "parity", F.struct("doc", "body", "line", "id", "size", "parity").alias("place"), F.explode(ends).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first.*")
+    pairs = keyed.drop("place").alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & _may_match())
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -83,28 +103,32 @@ def _similar_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
     """Pairs that pass the prefix, length and positional filters, with at least one line not yet removed.
 
     Words are ordered from rare to frequent. Two matching lines share one of their first
-    ``size - ceil(0.8 * size) + 1`` words, and the words after it must suffice for the overlap. The
-    parities of the hashed words differ in no more places than the lines differ in words.
+    ``size - ceil(0.8 * size) + 1`` words, and the words from the first shared one on must suffice for the
+    overlap. Removed lines carry a negative id, so both sides of the join are the same rows and are shuffled once.
     """
-    rarity, size = _rarity(lines), F.size("words")
+    rarity, size = _rarity(lines), F.col("size")
     ordered = F.sort_array(F.transform("words", lambda w: F.get(rarity, _place(w)) * F.lit(1 << 32) + w))
-    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w)))
     prefix = F.slice(ordered, 1, size - F.ceil(size * KEEP / OF).cast("int") + 1)
     keyed = lines.join(removed.withColumn("gone", F.lit(True)), "id", "left").select(
-        "id", "gone", size.alias("size"), parity.alias("parity"), F.posexplode(prefix).alias("at", "word")
-    )
-    a, b = (keyed.select(*(F.col(c).alias(f"{side}_{c}") for c in keyed.columns)) for side in "ab")
-    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    after = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    sizes = F.col("a_size") + F.col("b_size")
-    fits = (
-        (small * OF >= large * KEEP)
-        & ((F.least("a_at", "b_at") + after) * (KEEP + OF) >= sizes * KEEP)
-        & (F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) * (KEEP + OF) <= sizes)
+        F.when(F.col("gone"), -F.col("id")).otherwise(F.col("id")).alias("id"),
+        "size", "parity", F.posexplode_outer(prefix).alias("at", "word"),
     )
-    other = F.col("b_gone").isNotNull() | (F.col("a_id") < F.col("b_id"))
-    pairs = a.where("a_gone is null").join(b, (F.col("a_word") == F.col("b_word")) & other & (F.col("a_id") != F.col("b_id")) & fits)
-    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    sizes = F.col("a.size") + F.col("b.size")
+    shared = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    fits = _may_match() & (shared * (KEEP + OF) >= sizes * KEEP)
+    open_pair = (F.col("a.id") > F.col("b.id")) & (F.greatest("a.id", "b.id") > 0)
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & open_pair & fits)
+    return pairs.select(F.abs("a.id").alias("a"), F.abs("b.id").alias("b"))
+
+
+def _kept_lines(lines: DataFrame) -> DataFrame:
+    """Per document, ``kept``: a flag for every line up to the last one in ``lines``, and their number."""
+    before = F.lag("line", 1, -1).over(Window.partitionBy("doc", "body").orderBy("line"))
+    gaps = lines.select("doc", "body", F.struct("line", (F.col("line") - before - 1).alias("gap")).alias("at"))
+    found = gaps.groupBy("doc", "body").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    flags = F.flatten(F.transform("at", lambda x: F.array_append(F.array_repeat(F.lit(False), x["gap"]), F.lit(True))))
+    return found.select("doc", "body", flags.alias("_kept"), F.size("at").alias("_n_kept"))
 
 
 def dedup_lines(documents: DataFrame) -> DataFrame:
@@ -119,16 +143,16 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     lines = every.where(F.size("words") > 0)
     removed = materialize(spark, _matching(_close_lines(lines), lines), "removed-lines")
     removed = removed.union(_matching(_similar_lines(lines, removed), lines)).distinct()
-    kept = every.join(removed, "id", "left_anti").groupBy("doc", "body").agg(F.sort_array(F.collect_list("line")).alias("_kept"))
+    kept = _kept_lines(every.join(removed, "id", "left_anti"))
 
     carried = documents.drop("n_lines", "n_removed")
     same = carried["doc_id"].eqNullSafe(kept["doc"]) & (F.xxhash64(carried["text"]) == kept["body"])
-    parts, left = F.split("text", "\n"), F.coalesce("_kept", F.array().cast("array<int>"))
-    text = F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")
+    parts = F.split("text", "\n")
+    text = F.coalesce(F.array_join(F.zip_with(parts, "_kept", lambda line, keep: F.when(keep, line)), "\n"), F.lit(""))
     return carried.join(kept, same, "left").select(
         *(F.when(F.col("text").isNotNull(), text).alias(c) if c == "text" else F.col(c) for c in carried.columns),
         F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts) - F.size(left)).cast("bigint").alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts) - F.coalesce("_n_kept", F.lit(0))).cast("bigint").alias("n_removed"),
     )
 
 
