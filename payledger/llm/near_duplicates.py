@@ -3,9 +3,9 @@
 Two documents are linked when the multisets of their five-word shingles have a Jaccard similarity of
 0.8 or more, and documents joined by links form a class. Texts with the same words are one node from
 the start. In each bucket of a band, members are first compared with the bucket's smallest node only,
-then with one more node. Members that end up in different classes are then compared with each other, unless their similarities
-to the smallest node are too far apart for a link (the Jaccard distance obeys the triangle
-inequality), so that no link is lost and a large group costs a few comparisons per member.
+then with one more node. Members that end up in different classes are then compared with each other,
+unless their similarities to the smallest node are too far apart for a link (the Jaccard distance obeys
+the triangle inequality), so that no link is lost and a large group costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -60,10 +60,8 @@ def _describe(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> pa
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "bands", "items"])
 
 
-def _similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``similarity`` to pairs of nodes ``a`` and ``b``."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    items = texts.join(wanted, texts.node == wanted.a, "left_semi").groupBy("node").agg(F.first("items").alias("items"))
+def _similarity(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``similarity`` to pairs of nodes ``a`` and ``b``, from one row of ``items`` per node."""
     for side in ("a", "b"):
         pairs = pairs.join(items.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
 
@@ -97,19 +95,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = materialize(spark, members.join(buckets, "bucket").select("bucket", "node", "first"), "buckets")
+    # Most texts share no bucket; the shingles of the others are set aside once for all comparisons.
+    items = texts.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("items").alias("items"))
+    items = materialize(spark, items, "compared-shingles")
 
     pairs = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    measured = materialize(spark, _similarity(pairs, texts), "pairs")
+    measured = materialize(spark, _similarity(pairs, items), "pairs")
     links = measured.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     groups = components(links)
 
     known = _placed(members, measured, groups)
     pairs = _second_comparison(known)
-    links = materialize(spark, _similarity(pairs, texts), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    links = materialize(spark, _similarity(pairs, items), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
     groups = components(links.union(groups.select("node", "component")))
 
     rest = _unlinked(_placed(members, measured, groups))
-    more = materialize(spark, _similarity(rest, texts), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    more = materialize(spark, _similarity(rest, items), "pairs").where(F.col("similarity") >= SIMILARITY).select("a", "b")
     if not more.isEmpty():
         groups = components(more.union(groups.select("node", "component")))
 
