@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payledger.functions.parsing import MONEY
 from payledger.functions.periods import percent, pounds
 from payledger.operators import summaries as S
+from payledger.operators.reports import ReportFilters, apply_filters
 from payledger.plans import base
 from payledger.session import fresh_dir
 from payledger.sources import tables
@@ -85,9 +86,11 @@ def payout_summary(spark: SparkSession, data_dir: str, metric: str = "payout", g
     return parts["cells"]
 
 
-def payout_summary_job(spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month") -> dict:
-    """Summary cells plus totals, ratios and owner summary over the same rows."""
-    measured = _measured(spark, data_dir, stored=True)
+def payout_summary_job(
+    spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month", filters: ReportFilters | None = None
+) -> dict:
+    """Summary cells plus totals, ratios and owner summary, all over the ledger rows that pass ``filters``."""
+    measured = apply_filters(_measured(spark, data_dir, stored=True), filters or ReportFilters())
     return {
         "cells": summary_long(spark, measured, tables.listings(spark, data_dir), metric, grain),
         "totals": S.overall_totals(measured),
