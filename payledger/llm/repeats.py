@@ -8,12 +8,12 @@ one anchor make up a section, and only sections whose anchor occurs again can ho
 * Else the distinct ones go to shards by anchor. Each shard is sorted by its suffixes, and a window
   repeats if it has ``LENGTH`` bytes in common with a neighbour.
 * An anchor with too many distinct sections for one shard has its windows counted by hash instead,
-  which Spark can spread over any number of tasks.
+  which Spark can spread over any number of tasks. Windows that differ near their anchor are left out first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ ANCHOR = 32
 SHARD_BYTES = 1 << 20
 #: Distinct sections of one anchor that go into one shard at most.
 SHARD_SECTIONS = 1500
+#: Neighbouring offsets of a crowded anchor that are looked at together.
+STEP = 41
 RUNS = "array<struct<first:int,last:int>>"
 
 
@@ -107,16 +109,59 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
+def _parts(section: bytes, anchor: int) -> tuple[Callable, np.ndarray, np.ndarray]:
+    """A section's hash function, the anchor's offset in each of its windows, and the part each offset is in."""
+    data = np.frombuffer(section, np.uint8)
+    hashed = words.prefix_hash(data)
+    pieces = hashed(np.arange(len(data) - ANCHOR + 1), ANCHOR).view(np.int64)
+    offset = np.flatnonzero(pieces == anchor)[0] - np.arange(len(data) - LENGTH + 1)
+    return hashed, offset, offset // STEP
+
+
+def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part of a section, the key of the bytes that all windows of the part have in common."""
+    for batch in batches:
+        rows = [np.zeros((4, 0), np.int64)]
+        for anchor, k1, k2, section in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            hashed, offset, parts = _parts(section, anchor)
+            part = np.unique(parts)
+            core = hashed(offset[0] - part * STEP, LENGTH - STEP + 1).view(np.int64)
+            rows.append(np.stack([np.full(len(part), k1), np.full(len(part), k2), part, core]))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(rows, 1))], ["k1", "k2", "part", "core"])
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all windows of each section, with whether the window is there twice within it."""
+    """Keys of the windows in the wanted parts of each section."""
     for batch in batches:
-        for k1, k2, section in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-            data = np.frombuffer(section, np.uint8)
-            at = np.arange(len(data) - LENGTH + 1)
-            w1, w2 = (words.prefix_hash(data, seed)(at, LENGTH).view(np.int64) for seed in (0, 1))
-            _, number, count = np.unique(w1, return_inverse=True, return_counts=True)
-            columns = [np.full(len(at), k1), np.full(len(at), k2), at.astype(np.int32), w1, w2, count[number] > 1]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["k1", "k2", "at", "w1", "w2", "twice"])
+        rows = [np.zeros((5, 0), np.int64)]
+        for anchor, k1, k2, section, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            hashed, _, parts = _parts(section, anchor)
+            at = np.flatnonzero(np.isin(parts, wanted))
+            other = words.prefix_hash(np.frombuffer(section, np.uint8), 1)
+            keys = (h(at, LENGTH).view(np.int64) for h in (hashed, other))
+            rows.append(np.stack([np.full(len(at), k1), np.full(len(at), k2), at, *keys]))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(rows, 1))], ["k1", "k2", "at", "w1", "w2"])
+
+
+def _crowded_repeats(sections: DataFrame) -> DataFrame:
+    """``k1``, ``k2`` and ``runs`` for sections of anchors that have too many of them for one shard.
+
+    Equal windows have their anchor at the same offset. Offsets are cut into parts of ``STEP``; the windows of
+    a part share all but ``STEP`` - 1 bytes, so only parts whose shared bytes are found in two sections can
+    hold a repeat, and only their windows are counted. A section has no window twice, as both would have their
+    anchor at one place.
+    """
+    section = F.struct("k1", "k2")
+    several = [F.min(section).alias("a"), F.max(section).alias("b")]
+    cores = sections.mapInArrow(_cores, "k1 bigint, k2 bigint, part bigint, core bigint")
+    shared = cores.groupBy("core").agg(*several).where("a <> b").select("core")
+    parts = cores.join(shared, "core").groupBy("k1", "k2").agg(F.collect_set("part").alias("parts"))
+    wanted = sections.join(parts, ["k1", "k2"]).select("anchor", "k1", "k2", "section", "parts")
+    windows = wanted.mapInArrow(_windows, "k1 bigint, k2 bigint, at bigint, w1 bigint, w2 bigint")
+    again = windows.groupBy("w1", "w2").agg(*several).where("a <> b").select("w1", "w2")
+    place = F.col("at").cast("int")
+    single = F.array_sort(F.collect_set(F.struct(place.alias("first"), place.alias("last"))))
+    return windows.join(again, ["w1", "w2"]).groupBy("k1", "k2").agg(single.alias("runs"))
 
 
 def _partly_repeated(documents: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -137,14 +182,7 @@ def _partly_repeated(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     cut = materialize(spark, cut.select("crowded", "anchor", "k1", "k2", "section"), "section-bytes")
     plain = cut.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "k1", "k2")
     plain = plain.mapInArrow(_shards, f"k1 bigint, k2 bigint, runs {RUNS}")
-
-    windows = cut.where("crowded").drop("crowded").mapInArrow(_windows, "k1 bigint, k2 bigint, at int, w1 bigint, w2 bigint, twice boolean")
-    windows = windows.distinct()
-    section = F.struct("k1", "k2")
-    again = windows.groupBy("w1", "w2").agg(F.min(section).alias("a"), F.max(section).alias("b"), F.max("twice").alias("t"))
-    hits = windows.join(again.where("a <> b or t").select("w1", "w2"), ["w1", "w2"])
-    single = F.array_sort(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))))
-    return plain.union(hits.groupBy("k1", "k2").agg(single.alias("runs")))
+    return plain.union(_crowded_repeats(cut.where("crowded").drop("crowded")))
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
