@@ -200,6 +200,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     stats = sections.groupBy("anchor").agg(
         F.count("*").alias("n"), *(f(k).alias(f"{f.__name__}_{k}") for k in ("k1", "k2") for f in (F.min, F.max))
     ).where("n > 1").select("anchor", (F.expr("min_k1 = max_k1 and min_k2 = max_k2")).alias("same"))
+    stats = materialize(spark, stats, "shared-anchors")  # a plain table, so that Spark can split a frequent anchor
     shared = materialize(spark, sections.join(stats, "anchor"), "shared-windows")
 
     copies = shared.where("not same").groupBy("k1", "k2").agg(F.count("*").alias("copies"))
