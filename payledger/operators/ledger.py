@@ -314,27 +314,16 @@ def build_ledger(
     as_of: dt.date,
 ) -> DataFrame:
     """The ledger over canonical deduplicated lines, with ``verify_flag`` and ``bo_matched``."""
-    info = backoffice_order_info(backoffice)
-    rollup = marketplace_rollup(marketplace, s.keywords)
-    charged = order_charges(order_rollup(rollup, info), s)
-    market = marketplace_rows(charged)
+    return ledger_of_orders(marketplace_rollup(marketplace, s.keywords), backoffice, s, as_of)
 
-    manual_lines = backoffice.filter(F.col("is_manual")).join(
-        disputed_keys(marketplace, s.keywords), "order_key", "left"
-    ).withColumn("verify_flag", F.coalesce("verify_flag", F.lit(False)))
-    manual = manual_rows(manual_lines, as_of)
-    keys = marketplace.select("order_key").distinct()
-    only = backoffice_only_rows(backoffice_only_lines(backoffice, keys), as_of)
-    return finalize(market.unionByName(manual).unionByName(only))
 
+def ledger_of_orders(rollup: DataFrame, backoffice: DataFrame, s: PayoutSettings, as_of: dt.date) -> DataFrame:
+    """The ledger from the marketplace rollup, which also tells which orders exist and which are disputed."""
+    charged = order_charges(order_rollup(rollup, backoffice_order_info(backoffice)), s)
+    market = marketplace_rows(charged)
 
-def disputed_keys(marketplace: DataFrame, keywords: list[str]) -> DataFrame:
-    """Order keys with a stored line whose (untrimmed, lower-cased) type is a keyword."""
-    if not keywords:
-        return marketplace.limit(0).select("order_key", F.lit(True).alias("verify_flag"))
-    return (
-        marketplace.filter(F.col("kind").isin(keywords))
-        .select("order_key")
-        .distinct()
-        .withColumn("verify_flag", F.lit(True))
-    )
+    disputed = rollup.filter("verify_flag").select("order_key", "verify_flag")
+    manual_lines = backoffice.filter(F.col("is_manual")).join(disputed, "order_key", "left")
+    manual = manual_rows(manual_lines.withColumn("verify_flag", F.coalesce("verify_flag", F.lit(False))), as_of)
+    only = backoffice_only_rows(backoffice_only_lines(backoffice, rollup.select("order_key")), as_of)
+    return finalize(market.unionByName(manual).unionByName(only))

@@ -51,10 +51,26 @@ def full_ledger(
     as_of: dt.date = PROCESSING_DAY,
     received_by: dt.datetime | None = None,
 ) -> DataFrame:
-    """The ledger with ``verify_flag`` and ``bo_matched`` beside its columns."""
+    """The ledger with ``verify_flag`` and ``bo_matched`` beside its columns.
+
+    Marketplace lines are read once: only their rollup, one row per order, is written for the ledger's branches.
+    """
     s = settings or settings_in_force(spark, data_dir)
-    market, office = canonical_histories(spark, data_dir, received_by)
-    return ledger.build_ledger(market, office, s, as_of)
+    orders = ledger.marketplace_rollup(canonical_marketplace(spark, data_dir, received_by), s.keywords)
+    orders, office = _write_both(
+        spark, orders, "marketplace-orders", canonical_backoffice(spark, data_dir, received_by), "backoffice-canonical"
+    )
+    return ledger.ledger_of_orders(orders, office, s, as_of)
+
+
+def _write_both(
+    spark: SparkSession, market: DataFrame, market_label: str, office: DataFrame, office_label: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write two tables at once: they are independent jobs, and together they keep every core busy."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        first = pool.submit(materialize, spark, market, market_label)
+        second = pool.submit(materialize, spark, office, office_label)
+        return first.result(), second.result()
 
 
 def canonical_histories(
@@ -62,19 +78,12 @@ def canonical_histories(
 ) -> tuple[DataFrame, DataFrame]:
     """Both canonical histories, written once to the shared folder.
 
-    The ledger reads each history in several branches; writing it once
+    For jobs that read a history in several branches; writing it once
     keeps the deduplication shuffle from running per branch.
     """
-    # Both writes are independent jobs; submitting them together keeps every
-    # core busy while the smaller one finishes.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        market = pool.submit(
-            materialize, spark, canonical_marketplace(spark, data_dir, received_by), "marketplace-canonical"
-        )
-        office = pool.submit(
-            materialize, spark, canonical_backoffice(spark, data_dir, received_by), "backoffice-canonical"
-        )
-        return market.result(), office.result()
+    market = canonical_marketplace(spark, data_dir, received_by)
+    office = canonical_backoffice(spark, data_dir, received_by)
+    return _write_both(spark, market, "marketplace-canonical", office, "backoffice-canonical")
 
 
 def stored_ledger(

@@ -7,8 +7,8 @@ and get a refund probability.
 
 Features are per order and use its sale lines only: item value, postage
 charged, fee rate, number of sale lines, and the smoothed refund rates of
-the order's SKU and owner among settled orders (target encoding computed
-from the training orders only).
+the order's SKU and owner among settled orders.  A settled order's own fold
+is left out of its rates, so no order's outcome is among its features.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from payledger.plans import base
 
 REFUND_WINDOW_DAYS = 60
 PRIOR_WEIGHT = 20.0  # settled orders' weight of the overall refund rate in each smoothed rate
+FOLDS = 5
 
 FEATURES = [
     "log_value",
@@ -77,20 +78,21 @@ def order_features(lines: DataFrame, orders: DataFrame, as_of: dt.date, window_d
     )
 
 
-def _smoothed_rate(settled: DataFrame, key: str, prior: float, name: str) -> DataFrame:
-    return settled.groupBy(key).agg(
-        ((F.sum("refunded") + F.lit(prior * PRIOR_WEIGHT)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))).alias(name)
-    )
-
-
 def with_encodings(df: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add the smoothed refund rate of each order's SKU and owner among ``settled`` orders of other folds."""
     prior = settled.agg(F.avg("refunded")).first()[0] or 0.0
-    out = df
+    fold = F.pmod(F.xxhash64("order_key"), F.lit(FOLDS))
+    out = df.withColumn("_fold", F.when(F.col("status") == "settled", fold))
     for key, name in (("sku", "sku_rate"), ("owner", "owner_rate")):
-        out = out.join(_smoothed_rate(settled, key, prior, name), key, "left").withColumn(
-            name, F.coalesce(F.col(name), F.lit(prior))
+        own = settled.groupBy(key, fold.alias("_fold")).agg(F.sum("refunded").alias("_r"), F.count("*").alias("_n"))
+        total = own.groupBy(key).agg(F.sum("_r").alias("_refunds"), F.sum("_n").alias("_orders"))
+        out = out.join(total, key, "left").join(own, [key, "_fold"], "left")
+        refunds, orders = (
+            F.coalesce(everyone, F.lit(0)) - F.coalesce(mine, F.lit(0)) for everyone, mine in (("_refunds", "_r"), ("_orders", "_n"))
         )
-    return out
+        rate = (refunds + F.lit(prior * PRIOR_WEIGHT)) / (orders + F.lit(PRIOR_WEIGHT))
+        out = out.withColumn(name, rate).drop("_refunds", "_orders", "_r", "_n")
+    return out.drop("_fold")
 
 
 def fit(settled: DataFrame):

@@ -3,8 +3,9 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
+from payledger.operators import dedup
 from payledger.operators import ledger as L
-from payledger.plans import analytics, base, export, report
+from payledger.plans import analytics, base, export, jobs, report
 from payledger.settings import all_versions
 from payledger.sources import tables
 
@@ -64,3 +65,18 @@ def test_consistency_checks_pass(spark, data_root):
         total, n = con.execute(f"SELECT sum(customer_payout), count(*) FROM ({SQL})").fetchone()
         assert rows["ledger_vs_owner"].left_value == total
         assert rows["unique_rows"].left_value == n
+
+
+def test_refresh_sees_lines_whose_job_stopped_before_logging_them(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    store = jobs.new_store(spark)
+    settings = base.settings_in_force(spark, folder)
+    lines = {feed: tables.table(spark, folder, name) for feed, name in jobs.FEEDS.items()}
+    early = F.col("received_at") < F.lit("2025-01-01").cast("timestamp_ntz")
+    for feed, rows in lines.items():
+        store.ingest(feed, rows.filter(early))
+    assert jobs.refresh_ledger(store, settings, base.PROCESSING_DAY)
+    assert not jobs.refresh_ledger(store, settings, base.PROCESSING_DAY)
+    late = dedup.first_arrivals(dedup.with_fingerprint(lines["marketplace"].filter(~early)))
+    late.write.parquet(f"{store.history_path('marketplace')}/batch=2")
+    assert jobs.refresh_ledger(store, settings, base.PROCESSING_DAY)

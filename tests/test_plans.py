@@ -35,3 +35,19 @@ def test_cutoff_reaches_the_scan(spark, data_root):
     plan = _plan(df.select("upload_id", "order_number"))
     assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at," in plan
     assert "ReadSchema: struct<upload_id:bigint,received_at:timestamp_ntz,order_number:string>" in plan
+
+
+def test_ledger_reads_marketplace_lines_once(spark, data_root, monkeypatch):
+    from payledger.plans import base
+
+    written = {}
+
+    def keep(spark, df, label):
+        written[label] = df
+        return df.limit(0)
+
+    monkeypatch.setattr(base, "materialize", keep)
+    plan = _plan(base.full_ledger(spark, f"{data_root}/sf0.001"))
+    assert set(written) == {"marketplace-orders", "backoffice-canonical"}
+    assert "buyer_ref" not in written["marketplace-orders"].columns
+    assert "order_key" in written["marketplace-orders"].columns and "CartesianProduct" not in plan
