@@ -1,8 +1,8 @@
 """License mentions in documents, by ordered signature rules in DataFrame expressions.
 
 Texts are compared as lower-case words joined by single spaces, so punctuation and line breaks inside a
-notice do not matter. Each rule is a regular expression with a keyword. Only documents with a word from
-``GATE`` are looked at, and only by rules whose keyword they contain. Of overlapping finds, one that lies
+notice do not matter. Each rule is a regular expression with a keyword, a word that all its matches contain.
+A document is only looked at by rules whose keyword it contains. Of overlapping finds, one that lies
 inside another is dropped; of finds at the same place the rule with the better rank stays.
 """
 
@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payledger.llm.license_texts import BODIES, SHORT_FORMS
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases that count by themselves, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: A document without any of these says nothing about a license.
-GATE = "licen[sc]|copyright|gpl|spdx|wtfpl|public domain"
-
 # Keyword, label, name as words, versions. An empty version stands for a license that has none.
 FAMILIES = [
     ("academic", "afl", "academic free license", "1.1 1.2 2.0 2.1 3.0"),
@@ -32,19 +31,34 @@ FAMILIES = [
     ("bsd", "bsd-4-clause", "(?:4|four) clause bsd(?: license)?|bsd 4 clause(?: license)?|original bsd license", ""),
     ("bsd", "0bsd", "(?:0|zero) clause bsd(?: license)?|bsd zero clause(?: license)?", ""),
     ("cecill", "cecill", "cecill(?: free software)?(?: license)?", "1.0 1.1 2.0 2.1"),
+    ("cc", "cc-by-nc", "cc by nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc", "cc-by-nc-nd", "cc by (?:nc nd|nd nc)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc", "cc-by-nc-sa", "cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc", "cc-by-nd", "cc by nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc", "cc-by-sa", "cc by sa", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by", "creative commons attribution", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by-nc", "creative commons attribution non ?commercial", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by-nc-sa", "creative commons attribution non ?commercial share ?alike", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by-nd", "creative commons attribution no ?deriv(?:ative)?s(?: works)?", "1.0 2.0 2.5 3.0 4.0"),
     ("commons", "cc-by-sa", "creative commons attribution share ?alike", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc0", "cc0", "cc0|creative commons zero", "1.0"),
+    ("cc0", "cc0", "cc0", "1.0"),
+    ("commons", "cc0", "creative commons zero", "1.0"),
+    ("creativecommons", "cc-by", "creativecommons org licenses by", "1.0 2.0 2.5 3.0 4.0"),
+    ("creativecommons", "cc-by-nc", "creativecommons org licenses by nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("creativecommons", "cc-by-nc-nd", "creativecommons org licenses by (?:nc nd|nd nc)", "1.0 2.0 2.5 3.0 4.0"),
+    ("creativecommons", "cc-by-nc-sa", "creativecommons org licenses by nc sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("creativecommons", "cc-by-nd", "creativecommons org licenses by nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("creativecommons", "cc-by-sa", "creativecommons org licenses by sa", "1.0 2.0 2.5 3.0 4.0"),
     ("common", "cpl", "common public license", "1.0"),
     ("development", "cddl", "common development and distribution license", "1.0 1.1"),
     ("eclipse", "epl", "eclipse public license", "1.0 2.0"),
     ("european", "eupl", "european union public licen[cs]e", "1.0 1.1 1.2"),
     ("documentation", "gfdl", "(?:gnu )?free documentation license", "1.1 1.2 1.3"),
     ("general", "gpl", "(?:gnu )?general public license", "1.0 2.0 3.0"),
+    ("gpl", "gpl", "(?:gnu )?gpl", "1.0 2.0 3.0"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", "2.0 2.1 3.0"),
+    ("agpl", "agpl", "(?:gnu )?agpl", "1.0 3.0"),
     ("isc", "isc", "isc license", ""),
     ("lesser", "lgpl", "(?:gnu )?lesser general public license", "2.1 3.0"),
     ("library", "lgpl", "(?:gnu )?library general public license", "2.0"),
@@ -62,16 +76,17 @@ FAMILIES = [
 ]
 
 #: How sure a find is, by the kind of its rule, in order of rank.
-CERTAINTY = {"identifier": 1.0, "version": 0.95, "name": 0.7, "phrase": 0.6}
+CERTAINTY = {"identifier": 1.0, "version": 0.95, "body": 0.9, "short": 0.8, "name": 0.7, "phrase": 0.6}
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
-    """Rank, label, keyword, pattern and certainty of every rule, made from ``FAMILIES``.
+    """Rank, label, keyword, pattern and certainty of every rule.
 
-    Each license has a rule for its SPDX identifier and one for its name, with the version where there is
-    one; a versioned family has one more rule for its bare name.
+    Each license of ``FAMILIES`` has a rule for its SPDX identifier and one for its name, with the version
+    where there is one; a versioned family has one more rule for its bare name. ``BODIES`` and
+    ``SHORT_FORMS`` hold one rule a line.
     """
-    out = []
+    out = [(kind, label, keyword, f"(?:{pattern})") for kind, lines in (("body", BODIES), ("short", SHORT_FORMS)) for keyword, label, pattern in lines]
     for keyword, label, name, versions in FAMILIES:
         for version in versions.split() or [""]:
             full = f"{label}-{version}" if version else label
@@ -82,7 +97,7 @@ def rules() -> list[tuple[int, str, str, str, float]]:
             if version:
                 out.append(("version", full, keyword, f"(?:{name})(?: license)?(?: international| unported)?{number}(?: or later)?"))
         out.append(("name" if versions else "version", label, keyword, f"(?:{name})"))
-    rank = list(CERTAINTY)
+    rank, out = list(CERTAINTY), list(dict.fromkeys(out))
     out.sort(key=lambda r: rank.index(r[0]))
     return [(i, label, keyword, f"(?<= ){pattern}(?= )", CERTAINTY[kind]) for i, (kind, label, keyword, pattern) in enumerate(out)]
 
@@ -98,11 +113,12 @@ def _spaces(text: Column) -> Column:
 def find_licenses(documents: DataFrame) -> DataFrame:
     """One row per license find: ``doc_id``, ``body`` (hash of the text), ``label``, ``certainty`` and word range."""
     table = documents.sparkSession.createDataFrame(rules(), "rank int, label string, keyword string, pattern string, certainty double")
-    keywords = F.array(*(F.lit(k) for k in sorted({k for _, _, k, _, _ in rules()})))
+    known = sorted({keyword for _, _, keyword, _, _ in rules()})
+    keywords = F.array(*map(F.lit, known))
     texts = (
-        documents.where(F.lower("text").rlike(GATE))
+        documents.where(F.lower("text").rlike(f"(?<![a-z0-9])(?:{'|'.join(known)})(?![a-z0-9])"))
         .select("doc_id", F.xxhash64("text").alias("body"), _words(F.col("text")).alias("words"))
-        .select("doc_id", "body", F.explode(F.array_intersect("words", keywords)).alias("keyword"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("flat"))
+        .select("doc_id", "body", F.explode(F.array_intersect("words", keywords)).alias("keyword"), F.translate(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), "“”„‘’", "").alias("flat"))
     )
     pieces, matches = F.split("flat", F.col("pattern"), -1), F.regexp_extract_all("flat", F.col("pattern"), F.lit(0))
     found = (

@@ -40,6 +40,11 @@ def test_phrases(spark, data_root):
         ("GNU Lesser General Public License v2.1 and the zlib license", "gpl,lgpl-2.1,zlib"),
         ("Creative Commons Attribution-ShareAlike 4.0 license", "cc-by-sa-4.0"),
         ("BSD 3-Clause License, copyright nobody", "bsd-3-clause"),
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0"),
+        ("Photo: CC BY-SA 3.0; text under CC BY.", "cc-by,cc-by-sa-3.0"),
+        ("https://creativecommons.org/licenses/by-nc-nd/2.5/", "cc-by-nc-nd-2.5"),
+        ("Redistribution and use in source and\nbinary forms, with or without modification", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice", "isc"),
         ("We open the domain for general use mit dem apache", ""),
     ],
 )
