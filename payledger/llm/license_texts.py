@@ -6,6 +6,7 @@ Each is a pattern over lower-case words, with a word that every match contains a
 from __future__ import annotations
 
 _BODIES = """
+permission | mit | permission is hereby granted free of charge to any person obtaining a copy
 permission | ncsa | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
 permission | ofl | permission is hereby granted free of charge to any person obtaining a copy of the font software
 permission | bsl-1.0 | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation

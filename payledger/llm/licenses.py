@@ -64,12 +64,12 @@ FAMILIES = [
     ("library", "lgpl", "(?:gnu )?library general public license", "2.0"),
     ("microsoft", "ms-pl", "microsoft public license", ""),
     ("microsoft", "ms-rl", "microsoft reciprocal license", ""),
-    ("mit", "mit", "(?:the )?mit license|permission is hereby granted free of charge to any person obtaining a copy", ""),
+    ("mit", "mit", "(?:the )?mit license", ""),
     ("mozilla", "mpl", "mozilla public license", "1.0 1.1 2.0"),
     ("open", "ofl", "(?:sil )?open font license", "1.0 1.1"),
     ("open", "osl", "open software license", "1.0 1.1 2.0 2.1 3.0"),
     ("python", "psf", "python software foundation license", "2.0"),
-    ("domain", "public-domain", "(?:released|placed|dedicated)(?: in)?(?: in)?to the public domain", ""),
+    ("domain", "public-domain", "(?:released?|placed?|dedicated?|put|is|are)(?: it| (?:this|the|my) (?:code|file|program|software|text|work))? (?:to|in|into) the public domain", ""),
     ("unlicense", "unlicense", "(?:the )?unlicense", ""),
     ("wtfpl", "wtfpl", "wtfpl", "1.0 2.0"),
     ("zlib", "zlib", "zlib license", ""),

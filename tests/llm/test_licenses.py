@@ -45,6 +45,10 @@ def test_phrases(spark, data_root):
         ("https://creativecommons.org/licenses/by-nc-nd/2.5/", "cc-by-nc-nd-2.5"),
         ("Redistribution and use in source and\nbinary forms, with or without modification", "bsd"),
         ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice", "isc"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+        ("This text was dedicated to the public domain", "public-domain"),
+        ("placed in the public domain", "public-domain"),
+        ("released into the public domain", "public-domain"),
         ("We open the domain for general use mit dem apache", ""),
     ],
 )
@@ -53,6 +57,30 @@ def test_rules(spark, text, labels):
     assert licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
 
 
+def phrases(pattern):
+    """All texts that a rule's pattern matches."""
+    if group := re.search(r"\((?:\?:|\?<=)([^()]*)\)(\??)", pattern):
+        parts = group[1].split("|") + [""] * bool(group[2])
+    elif group := re.search(r"\[(\w+)\](\??)", pattern) or re.search(r"(\w| )\?", pattern):
+        parts = [*group[1]] + [""] * group[0].endswith("?")
+    else:
+        return {pattern}
+    return {x for part in parts for x in phrases(pattern[: group.start()] + part + pattern[group.end() :])}
+
+
+def test_every_rule_finds_its_own_phrase(spark):
+    """Each text, made up from a rule, holds one phrase and nothing else."""
+    texts = {}
+    for _, label, keyword, pattern, _ in licenses.rules():
+        for text in phrases(pattern.removeprefix("(?<= )").removesuffix("(?= )")):
+            assert keyword in text.split(), (keyword, text)
+            texts.setdefault(text, set()).add(label)
+    docs = spark.createDataFrame([(i, t.replace(" ", "\n")) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) for r in licenses.scan(docs).collect()}
+    missed = [(t, labels, found[i]) for i, (t, labels) in enumerate(texts.items()) if not any(x.startswith(y) for x in found[i] for y in labels)]
+    assert not missed, missed[:20]
+
+
 def test_rules_and_empty_table(spark):
     assert len(licenses.rules()) > 150
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
