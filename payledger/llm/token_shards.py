@@ -49,12 +49,14 @@ class WordEncoder:
     """Ids of texts under a lower-case vocabulary whose tokens span neither white space nor the end of a word.
 
     Each distinct word is encoded once. Punctuation behind a word is encoded apart from it, and a word of
-    plain letters, which normalising leaves as it is, goes straight to the library's merge model.
+    plain letters, which normalising leaves as it is, goes straight to the library's merge model. A word that
+    contains an added token such as an end mark, in any case, is left to the library as it stands.
     """
 
     def __init__(self, definition: str):
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or "(?!)", re.I).search
         self.type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
@@ -70,6 +72,9 @@ class WordEncoder:
         return ids
 
     def _learn(self, word: str) -> None:
+        if self.has_added(word):
+            self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+            return
         parts = _ENDING(word)
         self.known[word] = b"".join(map(self._unit, parts.groups())) if parts else self._unit(word)
 

@@ -35,7 +35,6 @@ def test_keyed_access():
 
 def check(rows, texts, file):
     library, start = tokenizers.Tokenizer.from_file(file), 0
-    library.encode_special_tokens = True
     assert len(rows) == len(texts)
     for r, (key, text) in zip(sorted(rows, key=lambda r: r.start), texts, strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
@@ -46,13 +45,17 @@ def check(rows, texts, file):
 
 def test_words_with_punctuation(file):
     library, rng = tokenizers.Tokenizer.from_file(file), random.Random(3)
-    library.encode_special_tokens = True
     encoder = token_shards.WordEncoder(library.to_str())
     for _ in range(4000):
-        text = "".join(rng.choices("abstTHE'é9.,!<>|#́ \n", k=rng.randint(1, 14)))
+        text = "".join(rng.choices([*"abstTHE'é9.,!<>|#́ \n", "<|endoftext|>", "<|ENDOFTEXT|>"], k=rng.randint(1, 14)))
         assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_added_tokens(file):
+    encoder = token_shards.WordEncoder(tokenizers.Tokenizer.from_file(file).to_str())
+    assert np.frombuffer(encoder.encode("a <|endoftext|> b"), encoder.type).tolist() == [320, 49407, 321]
+
+
 def test_odd_rows(spark, file, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards, "SHARD_IDS", 40)
     odd = [None, "", " ", "It's 42 o'clock!", "ÀÉ é́ \x1c x\x1cy", "a<|endoftext|>b", "x" * 4000, "　İstanbul ß Σς", "one two " * 60]
