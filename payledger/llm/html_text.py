@@ -25,7 +25,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Content up to the end tag is not markup.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head script style template noscript title iframe noembed noframes object audio video canvas svg math datalist select textarea".split())
+HIDDEN = set("head script style template noscript title iframe noembed noframes object audio video canvas datalist".split())
+#: Parts of drawings and formulas that are not shown, and those that stand at a place of their own.
+HIDDEN_PARTS = set("annotation annotation-xml desc defs metadata symbol clippath".split())
+PLACED_PARTS = set("text foreignobject mtr".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figure table ul ol dl menu".split())
 BLOCKS = PARAGRAPHS | set(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup "
@@ -38,7 +41,7 @@ IMPLIED_END = {
     "option": ({"option"}, {"select"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr", "caption"}, {"table"}), "tbody": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "thead": ({"tbody", "thead", "tfoot", "caption"}, {"table"}), "tfoot": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
-    "body": ({"head"}, set()),
+    "optgroup": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 _ENDS_PARAGRAPH = BLOCKS - set("td th tr tbody thead tfoot caption option optgroup html body".split())
 _BARRIER = set("table td th caption button object".split())
@@ -88,11 +91,12 @@ def nested(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
             stack.append("tr")
             yield "open", "tr", {}
         yield "open", tag, attributes(rest) if rest.strip() else {}
-        if tag in VOID:
+        if tag in VOID or (rest.endswith("/") and (tag in ("svg", "math") or "svg" in stack or "math" in stack)):
             yield "close", tag, {}
         elif tag in RAW:
             close = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(page, at)
-            yield "text", page[at : close.start()], {}
+            content = page[at : close.start()]
+            yield "text", re.sub(r"\A\r?\n", "", content) if tag == "textarea" else content, {}
             yield "close", tag, {}
             at = close.end()
         else:
@@ -103,6 +107,25 @@ def nested(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
         yield "close", stack.pop(), {}
 
 
+def _shown_options(events: list[tuple[str, str, dict[str, str]]]) -> set[int]:
+    """Places of the options that a reader sees: all of a list box, else the last selected or the first enabled one."""
+    shown: set[int] = set()
+    options: list[tuple[int, dict[str, str]]] = []
+    box, off = False, False
+    for i, (kind, value, given) in enumerate(events):
+        if kind == "open" and value == "select":
+            size = given.get("size", "")
+            options, box = [], "multiple" in given or (size.isdecimal() and int(size) > 1)
+        elif value == "optgroup" and kind != "text":
+            off = kind == "open" and "disabled" in given
+        elif kind == "open" and value == "option":
+            options.append((i, given | {"disabled": ""} if off else given))
+        elif kind == "close" and value == "select":
+            chosen = [x for x, given in options if "selected" in given][-1:] or [x for x, given in options if "disabled" not in given][:1]
+            shown.update([x for x, _ in options] if box else chosen)
+    return shown
+
+
 def _inside(stack: list[str], tag: str) -> bool:
     """Whether ``tag`` is open within the innermost table."""
     for open_tag in reversed(stack):
@@ -179,21 +202,29 @@ def visible_text(page: str | None) -> str:
     hidden, exact = 0, 0
     shut: list[bool] = []  # per open element, whether it hides its content
     folded: list[int] = []  # depths of closed details elements
-    for kind, value, given in nested(page or ""):
+    foreign: list[bool] = []  # per open drawing or formula, whether it has lines of its own
+    events = nested(page or "")
+    if choices := re.search("<select", page or "", re.I):
+        events = list(events)
+    shown = _shown_options(events) if choices else set()
+    for i, (kind, value, given) in enumerate(events):
         if kind == "text":
             if not hidden and not (folded and len(shut) == folded[-1]):
                 (out.exact if exact else out.text)(html.unescape(value) if "&" in value else value)
             continue
         if kind == "open":
             folds = bool(folded) and len(shut) == folded[-1] and value != "summary"
-            hides = folds or value in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style", ""))) or (value == "dialog" and "open" not in given)
-            shut.append(hides)
-            hidden += hides
+            hides = folds or value in HIDDEN or (foreign and value in HIDDEN_PARTS) or (value == "option" and choices and i not in shown) or "hidden" in given or bool(_INVISIBLE.search(given.get("style", ""))) or (value == "dialog" and "open" not in given)
+            shut.append(bool(hides))
+            hidden += bool(hides)
+            if value in ("svg", "math"):
+                foreign.append(given.get("display") == "block")
             if value == "details" and "open" not in given:
                 folded.append(len(shut))
         else:
             if folded and value == "details" and len(shut) == folded[-1]:
                 folded.pop()
+            own_lines = value in ("svg", "math") and foreign.pop()
             was_hidden = shut.pop()
             hidden -= was_hidden
             if was_hidden:
@@ -201,7 +232,17 @@ def visible_text(page: str | None) -> str:
         if hidden:
             continue
         opens = kind == "open"
-        if value == "br":
+        if value in ("svg", "math"):
+            if foreign[-1] if opens else own_lines:
+                out.line()
+        elif foreign and value in PLACED_PARTS:
+            out.line()
+        elif foreign and value == "mtd":
+            out.space = True
+        elif value == "textarea":
+            out.line()
+            exact += 1 if opens else -1
+        elif value == "br":
             if opens:
                 out.breaks, out.space = out.breaks + 1, False
         elif value == "img":

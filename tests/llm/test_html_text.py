@@ -19,6 +19,15 @@ PAGES = {
     "<details><summary>s</summary>no<p>no</p></details><details open>yes</details>": "s\nyes",
     "</p></table></li>a < b <!-- no --> c <!-- open": "a < b c",
     "<li>loose<dd>def</dd><td>cell": "- loose\n    def\n  cell",
+    "so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>, ok": "so x=1, ok",
+    "<math display=block><mtable><mtr><mtd>1</mtd><mtd>2</mtd></mtr><mtr><mtd>3</mtd></mtr></mtable></math>z": "1 2\n3\nz",
+    "<p>a<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><text>one</text><text>two</text></svg>": "a\none\ntwo",
+    "a <svg><defs/><path d='M0'/><text>b</text></svg><svg/> <desc>c</desc>": "a\nb\nc",
+    "a <desc>b</desc>": "a b",
+    "Note: <textarea>\nx &lt;b>\n  y</textarea>z": "Note:\nx <b>\n  y\nz",
+    "<select><option>no<option selected>yes<option>no</select>": "yes",
+    "<select><optgroup disabled><option>no<optgroup><option>yes<option>no</select>": "yes",
+    "<select multiple><option>one<option>two</select>": "one\ntwo",
     "": "",
     "   \n ": "",
 }
