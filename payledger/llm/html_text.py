@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,7 +46,7 @@ IMPLIED_END = {
 }
 _ENDS_PARAGRAPH = BLOCKS - set("td th tr tbody thead tfoot caption option optgroup html body".split())
 _BARRIER = set("table td th caption button object".split())
-#: Columns with a longer line than this are not padded, so that layout tables stay as small as their text.
+#: Longer lines are wrapped where a cell follows, so that layout tables stay about as small as their text.
 ALIGNED = 60
 SPACE = " \t\n\r\f"
 
@@ -179,18 +180,28 @@ class Writer:
         return "".join(self.parts)
 
 
+def _wrapped(cell: str) -> list[str]:
+    """Lines of a cell, wrapped at ``ALIGNED``; a longer word stays whole."""
+    lines = []
+    for line in cell.split("\n"):
+        indent = line[: len(line) - len(line.lstrip(" "))]
+        lines += [line] if len(line) <= ALIGNED else textwrap.wrap(
+            line, ALIGNED, subsequent_indent=indent, expand_tabs=False, replace_whitespace=False, break_long_words=False, break_on_hyphens=False
+        )
+    return lines or [""]
+
+
 def aligned(rows: list[list[str]]) -> str:
     """Cells side by side, each column as wide as its longest line up to ``ALIGNED``."""
-    split = [[cell.split("\n") for cell in row] for row in rows]
+    split = [[*map(_wrapped, row[:-1]), *(cell.split("\n") for cell in row[-1:])] for row in rows]
     widths: dict[int, int] = {}
     for row in split:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), *map(len, cell))
-    widths = {i: w if w <= ALIGNED else 0 for i, w in widths.items()}
+        for i, cell in enumerate(row[:-1]):
+            widths[i] = min(ALIGNED, max(widths.get(i, 0), *map(len, cell)))
     lines = []
     for row in split:
         for n in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[n] if n < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip(" "))
+            lines.append("  ".join((cell[n] if n < len(cell) else "").ljust(widths.get(i, 0)) for i, cell in enumerate(row)).rstrip(" "))
     return "\n".join(lines)
 
 

@@ -38,6 +38,13 @@ def test_layout(page):
     assert visible_text(page) == PAGES[page]
 
 
+def test_long_cells_keep_columns_aligned():
+    long = " ".join(["word"] * 30)
+    lines = visible_text(f"<table><tr><td>{long}<td>A<tr><td>b<td>B</table>").split("\n")
+    assert lines[0].index("A") == lines[-1].index("B") and " ".join(lines).split().count("word") == 30
+    assert visible_text(f"<table><tr><td>b<td>{long}</table>") == f"b  {long}"
+
+
 def test_deep_and_odd_nesting():
     assert visible_text("<div><ul><li>" * 3000 + "x" + "</b></div>" * 10).endswith("x")
     assert visible_text("<a b='" + "x" * 100_000) == "<a b='" + "x" * 100_000
