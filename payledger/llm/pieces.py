@@ -3,8 +3,8 @@
 Adjacent symbols are merged in order of piece score, leftmost first, from an agenda of pairs. Two
 neighbouring characters that no piece holds side by side can never be merged, so a text falls into
 short chunks that are encoded on their own, and each distinct chunk once per worker process. Every new
-chunk is also encoded by the sentencepiece library, batch by batch; should the two ever differ, the
-library's ids are taken.
+chunk is also encoded by the sentencepiece library, batch by batch; should the two ever differ, an error
+is raised.
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ class PieceCodec:
         lead = len(self.library.encode("\n"))
         for chunk, checked in zip(new, self.library.encode(["\n" + c for c in new], num_threads=1), strict=True):
             ids = self._chunk(chunk)
-            self.known[chunk] = np.array(ids if ids == checked[lead:] else checked[lead:], np.int32).tobytes()
+            if ids != checked[lead:]:
+                raise ValueError(f"merging {chunk[:100]!r} gives other ids than the sentencepiece library")
+            self.known[chunk] = np.array(ids, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids per text as 32-bit integers, with the end id last."""

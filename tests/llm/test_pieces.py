@@ -4,6 +4,7 @@ import os
 import random
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -33,6 +34,15 @@ def test_merging_alone_equals_the_library(model, library):
         assert ids == library.encode(text), repr(text)
 
 
+def test_encoding_without_a_difference(model, library, monkeypatch):
+    codec = pieces.PieceCodec(open(model, "rb").read())
+    texts = odd_texts()
+    assert [np.frombuffer(x, np.int32).tolist() for x in codec.encode(texts)] == [library.encode(t, add_eos=True) for t in texts]
+    monkeypatch.setattr(codec, "merge", lambda unit: [5])
+    with pytest.raises(ValueError, match="other ids"):
+        codec.encode(["unheard-of"])
+
+
 def test_decoding_any_ids_equals_the_library(model, library):
     codec, rng = pieces.PieceCodec(open(model, "rb").read()), random.Random(6)
     for _ in range(1500):
