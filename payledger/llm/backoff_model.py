@@ -83,6 +83,15 @@ def _ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndar
     return np.concatenate(keys), ends
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes together, then their second ones; small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0] for p in packed]
+
+
 def measure(documents: DataFrame) -> Corpus:
     """Size of the training part of ``documents``; every word counts."""
     words.send_code(documents.sparkSession)
@@ -112,11 +121,10 @@ def _ask(order: int, groups: int):
         keys, counts = np.unique(_ngrams(*_tokens(table["text"]), order)[0], return_counts=True)
         if table["held_out"][0].as_py():
             counts = np.zeros_like(counts)
-        counts = counts.astype(np.uint32)
         starts = [(i << 64) // groups for i in range(groups)]
         cuts = [*np.searchsorted(keys, np.array(starts, np.uint64)).tolist(), len(keys)]
         rows = [
-            (g, keys[a:b].tobytes(), counts[a:b].tobytes())
+            (g, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
             for g, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
             if b > a
         ]
@@ -129,17 +137,16 @@ def _ask(order: int, groups: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """The corpus counts of the n-grams in every slice of one counting group, in the slice's order."""
-    slices = table["counts"].to_pylist()
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(slices), np.uint32)
+    slices = _unpack(table["counts"].to_pylist())
+    keys = np.concatenate([np.cumsum(steps) for steps in _unpack(table["keys"].to_pylist())])
+    counts = np.concatenate(slices)
     order = np.argsort(keys)
     ordered = keys[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    totals = np.add.reduceat(counts[order].astype(np.int64), first)
-    answers = np.empty(len(keys), np.int64)
+    totals = np.add.reduceat(counts[order], first)
+    answers = np.empty_like(keys)
     answers[order] = np.repeat(totals, np.diff([*first, len(keys)]))
-    cuts = np.cumsum([0, *(len(s) // 4 for s in slices)]).tolist()
-    packed = [answers[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+    packed = [_pack(part) for part in np.split(answers, np.cumsum([len(s) for s in slices])[:-1])]
     return pa.table([table["block"], table["group"], pa.array(packed)], ["block", "group", "counts"])
 
 
@@ -184,8 +191,8 @@ def _score(corpus: Corpus, order: int, names: list[str]):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, bounds = _tokens(table["text"])
         keys, ends = _ngrams(tokens, bounds, order)
-        packed = answers.sort_by("group")["counts"].to_pylist()
-        counts = np.frombuffer(b"".join(packed), np.int64)[np.unique(keys, return_inverse=True)[1]]
+        found = np.concatenate(_unpack(answers.sort_by("group")["counts"].to_pylist())).astype(np.int64)
+        counts = found[np.unique(keys, return_inverse=True)[1]]
         counts = np.split(counts, np.cumsum([len(e) for e in ends])[:-1])
         model = Automaton(corpus, counts, ends)
         starts = bounds.tolist()
