@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.functions.fingerprint import SEPARATOR, NULL_MARKER, content_columns, fingerprint
-from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
+from payledger.functions.fingerprint import SEPARATOR, NULL_MARKER, content_columns, fingerprint, value_fingerprint
+from payledger.sources.headers import FILE_HEADERS
+from payledger.sources.tables import BACKOFFICE_COLUMNS, BACKOFFICE_MONEY, MARKETPLACE_COLUMNS, MARKETPLACE_MONEY
 
 IDENTITY_COLUMNS = {*MARKETPLACE_COLUMNS, *BACKOFFICE_COLUMNS}
 ARRIVAL = ("received_at", "upload_id", "line_no")
@@ -52,14 +53,25 @@ def exact_content(columns) -> "F.Column":
     return F.md5(F.concat_ws(SEPARATOR, *parts))
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """The deduplicated history: first line per fingerprint in arrival order.
+def with_value_key(lines: DataFrame, feed: str) -> DataFrame:
+    """Add ``value_key``, by which lines from files of any format equal each other and stored lines.
+
+    It covers the columns that the feed's files are read by; amounts and dates count by value.
+    """
+    columns = FILE_HEADERS[feed].values()
+    amounts = {*MARKETPLACE_MONEY, *BACKOFFICE_MONEY}.intersection(columns)
+    dates = {"transaction_date", "order_date"}.intersection(columns)
+    return lines.withColumn("value_key", value_fingerprint(columns, amounts, dates))
+
+
+def first_arrivals(lines: DataFrame, key: str = "fingerprint") -> DataFrame:
+    """The deduplicated history: first line per fingerprint (or other ``key``) in arrival order.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated lines are dropped map-side.
     """
     lines = with_fingerprint(lines)
-    w = Window.partitionBy("fingerprint").orderBy(*ARRIVAL)
+    w = Window.partitionBy(key).orderBy(*ARRIVAL)
     return lines.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 

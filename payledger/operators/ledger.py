@@ -78,6 +78,15 @@ LEDGER_MONEY = [
 # Extra columns kept beside the ledger for reports and checks.
 LEDGER_EXTRAS = ["verify_flag", "bo_matched"]
 
+
+def ledger_schema() -> str:
+    """Names and types of the ledger's columns."""
+    types = {"upload_id": "bigint", "line_no": "int", "transaction_date": "date"}
+    types |= dict.fromkeys(LEDGER_MONEY, "decimal(18,2)")
+    types |= dict.fromkeys(["has_refund", "vat_applicable", *LEDGER_EXTRAS], "boolean")
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in [*LEDGER_COLUMNS, *LEDGER_EXTRAS])
+
+
 def zero() -> Column:
     return F.lit(Decimal("0.0000")).cast(AMOUNT)
 

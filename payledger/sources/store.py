@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from payledger.operators import dedup
 from payledger.session import fresh_dir
+from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -78,6 +79,13 @@ def partition_dirs(spark: SparkSession, path: str, column: str) -> list[str]:
     ]
 
 
+def history_schema(feed: str) -> str:
+    """Columns of a feed's stored lines: where and when they came, their content as text, and the fingerprint."""
+    types = {"upload_id": "bigint", "line_no": "int", "received_at": "timestamp_ntz"}
+    columns = MARKETPLACE_COLUMNS if feed == "marketplace" else BACKOFFICE_COLUMNS
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in [*columns, "fingerprint"])
+
+
 class LineStore:
     """Append-only histories, the listings snapshot and ledger versions."""
 
@@ -123,22 +131,26 @@ class LineStore:
         return log if log is not None else self.spark.createDataFrame([], self.LOG_SCHEMA)
 
     # -- histories -------------------------------------------------------
-    def history(self, feed: str) -> DataFrame | None:
-        """The stored history of a feed, or None before its first line."""
-        return self._read_batches(self.history_path(feed))
+    def history(self, feed: str) -> DataFrame:
+        """The stored history of a feed; before its first line, an empty table with the feed's columns."""
+        stored = self._read_batches(self.history_path(feed))
+        return stored if stored is not None else self.spark.createDataFrame([], history_schema(feed))
 
-    def ingest(self, feed: str, lines: DataFrame) -> DataFrame:
+    def ingest(self, feed: str, lines: DataFrame, key: str = "fingerprint") -> DataFrame:
         """Store the new lines of a batch of uploads; returns per-upload counts."""
-        return self.ingest_with_new(feed, lines)[0]
+        return self.ingest_with_new(feed, lines, key=key)[0]
 
-    def ingest_with_new(self, feed: str, lines: DataFrame, epoch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    def ingest_with_new(
+        self, feed: str, lines: DataFrame, epoch: int | None = None, key: str = "fingerprint"
+    ) -> tuple[DataFrame, DataFrame]:
         """Store the new lines of a batch of uploads.
 
         Within the batch the first line of each fingerprint in arrival order
         is kept; it is stored unless the history already holds the
         fingerprint.  The new lines land in one new batch folder, so nothing
         stored is ever rewritten.  Returns the per-upload counts and the
-        newly stored lines.
+        newly stored lines.  Another ``key`` column can tell lines apart instead;
+        lines stored before must have it too.
 
         A stream passes the ``epoch`` of its micro-batch.  The batch then
         writes to the folder of that number and compares only with earlier
@@ -146,16 +158,16 @@ class LineStore:
         them as new again.
         """
         batch = dedup.with_fingerprint(lines)
-        firsts = dedup.first_arrivals(batch)
+        firsts = dedup.first_arrivals(batch, key)
         path = self.history_path(feed)
         number = self._next_batch(path) if epoch is None else epoch + 1
         stored = self._read_batches(path, before=number)
-        new = firsts if stored is None else firsts.join(stored.select("fingerprint"), "fingerprint", "left_anti")
+        new = firsts if stored is None else firsts.join(stored.select(key), key, "left_anti")
         new.write.mode("overwrite").parquet(f"{path}/batch={number}")
         new = self.spark.read.parquet(f"{path}/batch={number}")
         per_upload = batch.groupBy("upload_id", "received_at").agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("fingerprint").alias("_distinct"),
+            F.count_distinct(key).alias("_distinct"),
         )
         stored_now = new.groupBy("upload_id").agg(F.count(F.lit(1)).alias("new_lines"))
         counts = per_upload.join(stored_now, "upload_id", "left").select(
@@ -178,6 +190,23 @@ class LineStore:
         rows = self.ingest_log().groupBy("feed").agg(F.sum("new_lines").alias("n")).collect()
         return {r.feed: int(r.n or 0) for r in rows}
 
+    # -- files turned away -------------------------------------------------
+    REJECTED = (
+        "file_id bigint, feed string, file_name string, received_at timestamp_ntz, status string, problem string, "
+        "missing array<string>, content binary"
+    )
+
+    def rejected_files(self) -> DataFrame:
+        """Files that were not stored, with the reason and their content."""
+        kept = self._read_batches(f"{self.root}/rejected_files")
+        return kept if kept is not None else self.spark.createDataFrame([], self.REJECTED)
+
+    def reject(self, files: DataFrame) -> None:
+        """Keep files that can't be stored, each once."""
+        new = files.join(self.rejected_files().select("file_id"), "file_id", "left_anti")
+        path = f"{self.root}/rejected_files"
+        new.write.mode("overwrite").parquet(f"{path}/batch={self._next_batch(path)}")
+
     # -- parts written by micro-batches ------------------------------------
     def put_part(self, name: str, epoch: int, rows: DataFrame) -> None:
         """Write one micro-batch's part of a table; a replay overwrites it."""

@@ -18,6 +18,7 @@ BACKOFFICE = "backoffice_lines"
 LISTINGS = "listings"
 UPLOADS = "uploads"
 SETTINGS = "payout_settings"
+UPLOAD_FILES = "upload_files"
 
 MARKETPLACE_COLUMNS = [
     "upload_id",
