@@ -91,12 +91,15 @@ def zero() -> Column:
     return F.lit(Decimal("0.0000")).cast(AMOUNT)
 
 
-def backoffice_order_info(backoffice: DataFrame) -> DataFrame:
-    """Per non-manual order: first non-null owner and SKU, summed shipping."""
+def backoffice_order_info(backoffice: DataFrame, by: tuple[str, ...] = ("order_key",)) -> DataFrame:
+    """Per non-manual order: first non-null owner and SKU, summed shipping.
+
+    With more grouping columns ``by``, the same facts of each part of an order's lines.
+    """
     arr = arrival_key()
     return (
         backoffice.filter(~F.col("is_manual"))
-        .groupBy("order_key")
+        .groupBy(*by)
         .agg(
             F.min_by("owner", F.when(F.col("owner").isNotNull(), arr)).alias("owner"),
             F.min_by("sku", F.when(F.col("sku").isNotNull(), arr)).alias("sku"),
@@ -116,19 +119,22 @@ def enriched_lines(marketplace: DataFrame, order_info: DataFrame) -> DataFrame:
     )
 
 
-def marketplace_rollup(marketplace: DataFrame, keywords: list[str] | None = None) -> DataFrame:
+def marketplace_rollup(
+    marketplace: DataFrame, keywords: list[str] | None = None, by: tuple[str, ...] = ("order_key",)
+) -> DataFrame:
     """One row per marketplace order key, before the back office is attached.
 
     First values are taken in arrival order skipping nulls; ``line_sku`` is
     the first line's own SKU resolution (a later real SKU does not replace an
-    earlier placeholder).
+    earlier placeholder).  With more grouping columns ``by``, one row per part
+    of an order's lines.
     """
     arr = arrival_key()
     title = F.col("item_title")
     title_ok = title.isNotNull() & ~title.isin("", "--")
     kind = F.col("kind")
     disputed = kind.isin(keywords) if keywords else F.lit(False)
-    return marketplace.groupBy("order_key").agg(
+    return marketplace.groupBy(*by).agg(
         F.min(arr).alias("_first"),
         F.min_by("txn_date", F.when(F.col("txn_date").isNotNull(), arr)).alias("txn_date"),
         F.min_by(F.coalesce(usable_sku("sku"), F.lit(UNKNOWN_SKU)), arr).alias("line_sku"),
@@ -143,14 +149,24 @@ def marketplace_rollup(marketplace: DataFrame, keywords: list[str] | None = None
 
 def order_rollup(rollup: DataFrame, order_info: DataFrame) -> DataFrame:
     """Attach back-office facts to the per-order rollup (one-to-one join)."""
-    info = order_info.select(
-        "order_key",
+    return orders_from_facts(rollup.join(prefixed_info(order_info), "order_key", "left"))
+
+
+def prefixed_info(order_info: DataFrame) -> DataFrame:
+    """Back-office facts under names that don't clash with the marketplace's."""
+    return order_info.select(
+        *(c for c in order_info.columns if c not in ("owner", "sku", "shipping_cost")),
         F.col("owner").alias("_bo_owner"),
         F.col("sku").alias("_bo_sku"),
         "shipping_cost",
         F.lit(True).alias("bo_matched"),
     )
-    return rollup.join(info, "order_key", "left").select(
+
+
+def orders_from_facts(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order from the facts of both feeds side by side; ``keep`` names columns to carry along."""
+    return facts.select(
+        *keep,
         "order_key",
         F.col("_first.upload_id").alias("upload_id"),
         F.col("_first.line_no").alias("line_no"),
@@ -224,8 +240,9 @@ def order_charges(orders: DataFrame, s: PayoutSettings) -> DataFrame:
     return orders.withColumns(cols)
 
 
-def marketplace_rows(charged: DataFrame) -> DataFrame:
+def marketplace_rows(charged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return charged.select(
+        *keep,
         F.lit("marketplace").alias("source"),
         "upload_id",
         "line_no",
@@ -254,7 +271,9 @@ def marketplace_rows(charged: DataFrame) -> DataFrame:
     )
 
 
-def _backoffice_row(source: str, lines: DataFrame, net: Column, date: Column) -> DataFrame:
+def _backoffice_row(
+    source: str, lines: DataFrame, net: Column, date: Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
     ship = F.coalesce(F.col("shipping_cost"), zero())
     zero_cols = [
         "item_subtotal",
@@ -268,6 +287,7 @@ def _backoffice_row(source: str, lines: DataFrame, net: Column, date: Column) ->
         "vat_deductible",
     ]
     return lines.select(
+        *keep,
         F.lit(source).alias("source"),
         "upload_id",
         "line_no",
@@ -288,11 +308,11 @@ def _backoffice_row(source: str, lines: DataFrame, net: Column, date: Column) ->
     )
 
 
-def manual_rows(backoffice: DataFrame, as_of: dt.date) -> DataFrame:
+def manual_rows(backoffice: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Manual sales, one row per line, dated on the processing day."""
     lines = backoffice.filter(F.col("is_manual"))
     net = F.coalesce(F.col("order_price"), zero())
-    return _backoffice_row("manual", lines, net, F.lit(as_of))
+    return _backoffice_row("manual", lines, net, F.lit(as_of), keep)
 
 
 def backoffice_only_lines(backoffice: DataFrame, marketplace_keys: DataFrame) -> DataFrame:
@@ -300,19 +320,20 @@ def backoffice_only_lines(backoffice: DataFrame, marketplace_keys: DataFrame) ->
     return backoffice.filter(~F.col("is_manual")).join(marketplace_keys, "order_key", "left_anti")
 
 
-def backoffice_only_rows(lines: DataFrame, as_of: dt.date) -> DataFrame:
+def backoffice_only_rows(lines: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales made elsewhere: net sales when positive, else the order price."""
     net = F.when(F.col("net_sales") > 0, F.col("net_sales")).otherwise(F.coalesce(F.col("order_price"), zero()))
     date = F.coalesce(F.col("order_date"), F.lit(as_of))
-    return _backoffice_row("backoffice_only", lines, net, date)
+    return _backoffice_row("backoffice_only", lines, net, date, keep)
 
 
-def finalize(rows: DataFrame) -> DataFrame:
+def finalize(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Round each money column on its own and fix the column order."""
     extras = [c for c in LEDGER_EXTRAS if c in rows.columns]
     return rows.select(
         *[money(c).alias(c) if c in LEDGER_MONEY else F.col(c) for c in LEDGER_COLUMNS],
         *extras,
+        *keep,
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from payledger.functions.parsing import moment, money
 from payledger.operators import ledger as L
 from payledger.operators.ordering import assign_positions
+from payledger.operators.versions import ledger_versions, payment_runs
 from payledger.plans import base
 from payledger.settings import all_versions, in_force
 from payledger.sources import tables
@@ -250,3 +251,23 @@ def upload_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vat").cast("decimal(18,2)").alias("total_vat"),
         F.col("refunded").cast("bigint").alias("refunded_orders"),
     )
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    market, office = base.canonical_histories(spark, data_dir)
+    return ledger_versions(market, office, base.settings_in_force(spark, data_dir), base.PROCESSING_DAY)
+
+
+def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every ledger row and when it held, under the settings in force."""
+    return _versions(spark, data_dir)
+
+
+FIRST_RUN, LAST_RUN = dt.date(2024, 2, 1), dt.date(2026, 2, 1)
+
+
+def owner_payment_runs(
+    spark: SparkSession, data_dir: str, first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN
+) -> DataFrame:
+    """What each owner is due at every monthly run, after what earlier runs paid and what late lines changed."""
+    return payment_runs(materialize(spark, _versions(spark, data_dir), "ledger-versions"), first, last)
