@@ -7,6 +7,7 @@ pivot is built last from it, with the period values passed explicitly.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ TOTAL_METRICS = [
     "vat_deductible",
 ]
 
+OWNER_COLUMNS = [
+    "net_amount",
+    "shipping_cost",
+    "item_subtotal",
+    "postage_packaging",
+    "return_postage",
+    "fees",
+    "vat_amount",
+    "vat_deductible",
+    "customer_payout",
+]
+
 GRAND_TOTAL_ROW = "GRAND TOTAL"
 GRAND_TOTAL_COLUMN = "Grand Total"
 
@@ -112,12 +125,66 @@ def stock_value(listings: DataFrame) -> DataFrame:
     )
 
 
+def daily_cube(measured: DataFrame) -> DataFrame:
+    """Sums per owner, SKU and day, and the number of ledger rows behind them.
+
+    The columns keep their names, so every summary that adds up money reads the cube as it reads the ledger,
+    and filters on owner, SKU and date apply to both alike.
+    """
+    return measured.groupBy("owner", "sku", "transaction_date").agg(
+        F.count(F.lit(1)).alias("row_count"), *(total(c).alias(c) for c in [*TOTAL_METRICS, "house_earnings"])
+    )
+
+
+def with_periods(rows: DataFrame, grains=GRAINS) -> DataFrame:
+    """Each row once per grain, with ``grain``, ``period`` and ``period_start`` of its date."""
+    date = "transaction_date"
+    periods = [
+        F.struct(F.lit(g).alias("grain"), period_label(date, g).alias("period"), period_start(date, g).alias("period_start"))
+        for g in grains
+    ]
+    return rows.select("*", F.inline(F.array(*periods)))
+
+
+def owner_periods(cube: DataFrame) -> DataFrame:
+    """The owner summary's sums per owner, SKU and period, at every grain; undated rows have a null period."""
+    return (
+        with_periods(cube)
+        .groupBy("grain", "owner", "sku", "period", "period_start")
+        .agg(F.sum("row_count").cast("bigint").alias("row_count"), *(total(c).alias(c) for c in OWNER_COLUMNS))
+    )
+
+
+def filtered_summary(cube: DataFrame, stock: DataFrame, metric: str, grain: str) -> DataFrame:
+    """Totals, ratios, SKU-by-period cells, stock value and owner payouts in long form, all from the same rows."""
+    cells = sku_period_totals(cube, {metric: METRICS[metric]}, [grain]).select("sku", "period", "value")
+    per_sku = cells.groupBy("sku").agg(F.lit(GRAND_TOTAL_COLUMN).alias("period"), F.sum("value").alias("value"))
+    listed = per_sku.select("sku").join(stock, "sku", "left")
+    ratios = difference_ratios(cube)
+    names = ", ".join(f"'{c}', `{c}`" for c in ratios.columns)
+    none = F.lit(None).cast("string")
+    sections = [
+        ("total", overall_totals(cube).select("metric", none, "value")),
+        ("ratio", ratios.selectExpr(f"stack({len(ratios.columns)}, {names}) as (name, value)").select("name", none, "value")),
+        ("cell", cells.unionByName(per_sku)),
+        ("stock", listed.select("sku", none, F.coalesce("stock_value", F.lit(0)))),
+        ("owner", cube.groupBy("owner").agg(total(METRICS["payout"]).alias("value")).select("owner", none, "value")),
+    ]
+    parts = [
+        rows.toDF("name", "period", "value").select(
+            F.lit(section).alias("section"), "name", "period", F.col("value").cast("double").alias("value")
+        )
+        for section, rows in sections
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sku_period_totals(measured: DataFrame, metrics: dict[str, str] | None = None, grains=GRAINS) -> DataFrame:
     """Long-form sums per (metric, grain, sku, period) over dated rows.
 
     Rows are first summed per (sku, day), the finest grain, with partial
     aggregation before the shuffle; every grain is then derived from that
-    much smaller table.
+    much smaller table in one aggregation.
     """
     metrics = metrics or METRICS
     daily = (
@@ -125,22 +192,13 @@ def sku_period_totals(measured: DataFrame, metrics: dict[str, str] | None = None
         .groupBy("sku", "transaction_date")
         .agg(*[F.sum(col).alias(name) for name, col in metrics.items()])
     )
-    parts = []
-    for grain in grains:
-        g = daily.groupBy(
-            "sku",
-            period_label("transaction_date", grain).alias("period"),
-            period_start("transaction_date", grain).alias("period_start"),
-        ).agg(*[F.sum(name).alias(name) for name in metrics])
-        stack = ", ".join(f"'{name}', `{name}`" for name in metrics)
-        parts.append(
-            g.selectExpr(
-                f"'{grain}' as grain", "sku", "period", "period_start", f"stack({len(metrics)}, {stack}) as (metric, value)"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    sums = (
+        with_periods(daily, grains)
+        .groupBy("grain", "sku", "period", "period_start")
+        .agg(*[F.sum(name).alias(name) for name in metrics])
+    )
+    stack = ", ".join(f"'{name}', `{name}`" for name in metrics)
+    out = sums.selectExpr("grain", "sku", "period", "period_start", f"stack({len(metrics)}, {stack}) as (metric, value)")
     return out.select("metric", "grain", "sku", "period", "period_start", F.col("value").cast(MONEY).alias("value"))
 
 
@@ -160,18 +218,7 @@ def sku_profile(measured: DataFrame) -> DataFrame:
 
 
 def owner_summary(measured: DataFrame) -> DataFrame:
-    cols = [
-        "net_amount",
-        "shipping_cost",
-        "item_subtotal",
-        "postage_packaging",
-        "return_postage",
-        "fees",
-        "vat_amount",
-        "vat_deductible",
-        "customer_payout",
-    ]
-    return measured.groupBy("owner").agg(*[total(c).alias(c) for c in cols])
+    return measured.groupBy("owner").agg(*[total(c).alias(c) for c in OWNER_COLUMNS])
 
 
 def summary_cells(totals: DataFrame) -> DataFrame:

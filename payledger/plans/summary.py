@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from payledger.operators.reports import ReportFilters, apply_filters
 from payledger.plans import base
 from payledger.session import fresh_dir
 from payledger.sources import tables
+from payledger.sources.store import materialize
 
 
 def _measured(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
@@ -99,6 +101,38 @@ def payout_summary_job(
     }
 
 
+def payout_cube(spark: SparkSession, data_dir: str, as_of: dt.date = base.PROCESSING_DAY) -> DataFrame:
+    """Ledger sums by owner, SKU and day, written once for the summaries that read them several times.
+
+    ``as_of`` is the processing day, on which manual sales and undated back-office sales are dated.
+    """
+    ledger = base.full_ledger(spark, data_dir, as_of=as_of)
+    return materialize(spark, S.daily_cube(S.measures(ledger)), "payout-cube")
+
+
+SUMMARY_FILTERS = ReportFilters(
+    owners=["Harrowgate Breakers"], start=dt.date(2024, 7, 1), end=dt.date(2025, 6, 30)
+)
+
+
+def filtered_payout_summary(
+    spark: SparkSession,
+    data_dir: str,
+    filters: ReportFilters = SUMMARY_FILTERS,
+    as_of: dt.date = dt.date(2025, 3, 31),
+    metric: str = "payout",
+    grain: str = "month",
+) -> DataFrame:
+    """The payout summary of the rows that pass filters on owner, SKU and date, for any processing day."""
+    rows = apply_filters(payout_cube(spark, data_dir, as_of), filters)
+    return S.filtered_summary(rows, S.stock_value(tables.listings(spark, data_dir)), metric, grain)
+
+
+def owner_payout_by_period_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner statement's sums per SKU and year, month, week and day."""
+    return S.owner_periods(payout_cube(spark, data_dir))
+
+
 def sku_period_pivot(spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month") -> DataFrame:
     """Wide SKU-by-period table with title, first date, stock value and totals.
 
