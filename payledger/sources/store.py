@@ -29,6 +29,8 @@ from payledger.session import fresh_dir
 from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
 
 COMMIT_MARKER = "_SUCCESS"
+#: Position of the stored line that a line replaced; null for almost all lines.
+REPLACED = ("replaced_upload_id", "replaced_line_no")
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -133,9 +135,25 @@ class LineStore:
     # -- histories -------------------------------------------------------
     def history(self, feed: str) -> DataFrame:
         """The stored history of a feed; before its first line, an empty table with the feed's columns."""
-        stored = self._read_batches(self.history_path(feed))
+        stored = self._kept(feed)
         return stored if stored is not None else self.spark.createDataFrame([], history_schema(feed))
 
+    def _kept(self, feed: str, before: int | None = None) -> DataFrame | None:
+        """Stored lines without those that a line of the same content, arrived earlier but read later, replaced."""
+        lines = self._read_batches(self.history_path(feed), before)
+        if lines is None or "replaced_line_no" not in lines.columns:
+            return lines
+        return lines.join(self._replaced(lines), ["upload_id", "line_no"], "left_anti").drop(*REPLACED)
+
+    @staticmethod
+    def _replaced(lines: DataFrame) -> DataFrame:
+        ids = lines.where("replaced_line_no is not null")
+        return ids.select(*(F.col(c).alias(c.removeprefix("replaced_")) for c in REPLACED))
+
+    def withdrawn(self, feed: str, new: DataFrame) -> DataFrame:
+        """Lines stored before that the ``new`` ones replaced."""
+        return self._read_batches(self.history_path(feed)).join(self._replaced(new), ["upload_id", "line_no"], "left_semi")
+
     def ingest(self, feed: str, lines: DataFrame, key: str = "fingerprint") -> DataFrame:
         """Store the new lines of a batch of uploads; returns per-upload counts."""
         return self.ingest_with_new(feed, lines, key=key)[0]
@@ -147,10 +165,12 @@ class LineStore:
 
         Within the batch the first line of each fingerprint in arrival order
         is kept; it is stored unless the history already holds the
-        fingerprint.  The new lines land in one new batch folder, so nothing
-        stored is ever rewritten.  Returns the per-upload counts and the
+        fingerprint from an earlier arrival.  If uploads are read out of order,
+        the earlier arrival replaces the stored line, so the history is the
+        same in any order.  The new lines land in one new batch folder, so
+        nothing stored is ever rewritten.  Returns the per-upload counts and the
         newly stored lines.  Another ``key`` column can tell lines apart instead;
-        lines stored before must have it too.
+        lines stored before must have it too, and are never replaced.
 
         A stream passes the ``epoch`` of its micro-batch.  The batch then
         writes to the folder of that number and compares only with earlier
@@ -161,8 +181,15 @@ class LineStore:
         firsts = dedup.first_arrivals(batch, key)
         path = self.history_path(feed)
         number = self._next_batch(path) if epoch is None else epoch + 1
-        stored = self._read_batches(path, before=number)
-        new = firsts if stored is None else firsts.join(stored.select(key), key, "left_anti")
+        stored = self._kept(feed, before=number)
+        if stored is None:
+            new = firsts
+        elif key != "fingerprint":
+            new = firsts.join(stored.select(key), key, "left_anti")
+        else:
+            old = stored.select(key, F.struct(*dedup.ARRIVAL).alias("_old"))
+            new = firsts.join(old, key, "left").where(F.col("_old").isNull() | (F.struct(*dedup.ARRIVAL) < F.col("_old")))
+            new = new.select("*", *(F.col(f"_old.{c.removeprefix('replaced_')}").alias(c) for c in REPLACED)).drop("_old")
         new.write.mode("overwrite").parquet(f"{path}/batch={number}")
         new = self.spark.read.parquet(f"{path}/batch={number}")
         per_upload = batch.groupBy("upload_id", "received_at").agg(
@@ -212,9 +239,11 @@ class LineStore:
         """Write one micro-batch's part of a table; a replay overwrites it."""
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
 
-    def parts(self, name: str) -> DataFrame:
-        """All parts of a table, with the ``epoch`` that each row came from."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
+    def parts(self, name: str, schema: str) -> DataFrame:
+        """All parts of a table; none before the first micro-batch."""
+        if not partition_dirs(self.spark, f"{self.root}/{name}", "epoch"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
     # -- versioned tables ------------------------------------------------
     def _versions(self, name: str) -> list[int]:
