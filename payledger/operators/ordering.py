@@ -10,6 +10,30 @@ from payledger.sources.store import materialize
 _INDEX_BITS = 33  # monotonically_increasing_id(): partition id << 33 | row index
 
 
+def store_in_order(spark: SparkSession, df: DataFrame, order: list[Column]) -> tuple[DataFrame, list[int]]:
+    """Write the rows sorted, for ``rows_between``; returns them and the number of rows in each sorted part."""
+    stored = materialize(spark, df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id()), "in-order")
+    counts = stored.groupBy(F.shiftright("_mono", _INDEX_BITS).alias("part")).count().collect()
+    sizes = dict.fromkeys(range(max((r.part for r in counts), default=-1) + 1), 0) | {r.part: r["count"] for r in counts}
+    return stored, [sizes[part] for part in sorted(sizes)]
+
+
+def rows_between(stored: DataFrame, sizes: list[int], first: int, last: int) -> DataFrame:
+    """Rows at the 1-based positions ``first`` to ``last``, with their ``position``.
+
+    Only the parts that hold them are read: the scan skips the others by the range of their row ids.
+    """
+    chosen, position, before = F.lit(False), F.lit(None), 0
+    for part, size in enumerate(sizes):
+        start, end = max(first, before + 1), min(last, before + size)
+        if start <= end:
+            base = (part << _INDEX_BITS) - before - 1  # row id less position
+            inside = F.col("_mono").between(base + start, base + end)
+            chosen, position = chosen | inside, F.when(inside, F.col("_mono") - base).otherwise(position)
+        before += size
+    return stored.where(chosen).withColumn("position", position.cast("bigint")).drop("_mono")
+
+
 def assign_positions(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` without funnelling rows into one task.
 

@@ -17,11 +17,13 @@ from payledger.session import fresh_dir
 
 # Values are written and read exactly: Spark's CSV writer trims surrounding
 # spaces unless told not to, and a padded SKU or owner is a different one.
+# Nulls are written as \N, which keeps them apart from empty texts.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -41,18 +43,31 @@ REPORT_FILE_SCHEMA = StructType(
         StructField("vat_applicable", BooleanType()),
         StructField("verify_flag", BooleanType()),
         StructField("negative_payout", BooleanType()),
-        StructField("owner", StringType()),
+        StructField("owner_name", StringType()),
     ]
 )
 
 
-def write_report_rows(rows: DataFrame, folder: str) -> str:
+#: Rows in one report file, at most; an owner with more gets several files.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_report_rows(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write one folder per owner, in files planned from the owner's number of rows.
+
+    The files hold the owner too, since a folder name can't tell an empty owner from none.
+    """
     path = f"{folder.rstrip('/')}/report"
+    files = rows.groupBy(F.col("owner").alias("_owner")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    number = F.pmod(F.xxhash64("source", "upload_id", "line_no"), F.col("_files"))
     (
-        rows.select(*[f.name for f in REPORT_FILE_SCHEMA.fields])
+        rows.join(files, F.col("owner").eqNullSafe(F.col("_owner")))
+        .repartition("owner", number)
         .withColumn("transaction_date", F.date_format("transaction_date", "dd/MM/yyyy"))
+        .withColumn("owner_name", F.col("owner"))
+        .select(*[f.name for f in REPORT_FILE_SCHEMA.fields], "owner")
         .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file)
         .partitionBy("owner")
         .csv(path)
     )
@@ -64,6 +79,8 @@ def read_report_rows(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .schema(REPORT_FILE_SCHEMA)
         .csv(f"{folder.rstrip('/')}/report")
+        .drop("owner")
+        .withColumnRenamed("owner_name", "owner")
     )
 
 

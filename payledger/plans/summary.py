@@ -136,18 +136,12 @@ def owner_payout_by_period_grain(spark: SparkSession, data_dir: str) -> DataFram
 def sku_period_pivot(spark: SparkSession, data_dir: str, metric: str = "payout", grain: str = "month") -> DataFrame:
     """Wide SKU-by-period table with title, first date, stock value and totals.
 
-    Periods become columns in chronological order; they are few (one per
-    observed month), so their labels are read first and passed to pivot.
+    Periods become columns in chronological order (days by date, not by label); they
+    are few, so their labels are read first and passed to pivot.
     """
-    long = payout_summary(spark, data_dir, metric, grain)
-    periods = [
-        r.period
-        for r in long.filter(~F.col("period").isin(S.GRAND_TOTAL_COLUMN))
-        .select("period")
-        .distinct()
-        .orderBy("period")
-        .collect()
-    ]
+    long = materialize(spark, payout_summary(spark, data_dir, metric, grain), "payout-cells")
+    observed = long.where(F.col("period") != S.GRAND_TOTAL_COLUMN).select("period").distinct().collect()
+    periods = sorted((r.period for r in observed), key=lambda label: label.split("/")[::-1])
     wide = (
         long.groupBy("sku", "title", "first_date", "stock_value")
         .pivot("period", periods + [S.GRAND_TOTAL_COLUMN])

@@ -48,6 +48,21 @@ def test_export_reads_back_the_report(spark, data_root, tmp_path):
     assert len(owners) == expected.select("owner").distinct().count()
 
 
+def test_export_tells_empty_owners_from_none_and_splits_large_ones(spark, tmp_path):
+    rows = [("manual", i, 1, "O", owner, " s ") for i, owner in enumerate(["North"] * 40 + [None, "", " pad "])]
+    report = spark.createDataFrame(rows, "source string, upload_id bigint, line_no int, order_number string, owner string, sku string")
+    money, flags = ("net_amount", "vat_amount", "customer_payout"), ("has_refund", "vat_applicable", "verify_flag", "negative_payout")
+    report = report.withColumns(
+        {c: F.lit("1.50").cast("decimal(18,2)") for c in money} | {c: F.lit(True) for c in flags}
+        | {"transaction_date": F.lit("2025-08-03").cast("date")}
+    )
+    export.write_report_rows(report.repartition(6), str(tmp_path), rows_per_file=10)
+    back = export.read_report_rows(spark, str(tmp_path))
+    assert sorted(map(repr, (r.owner for r in back.collect()))) == sorted(map(repr, (r[4] for r in rows)))
+    assert 4 <= len(list((tmp_path / "report" / "owner=North").glob("*.csv"))) <= 8
+    assert len(list((tmp_path / "report" / "owner= pad ").glob("*.csv"))) == 1
+
+
 def test_consistency_checks_pass(spark, data_root):
     import duckdb
 

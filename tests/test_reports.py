@@ -2,11 +2,12 @@ import datetime as dt
 from decimal import Decimal
 
 import fixtures as fx
+from pyspark.sql import functions as F
 
 from payledger.operators import canonical, dedup
 from payledger.operators import ledger as L
 from payledger.operators import reports as R
-from payledger.operators.ordering import assign_positions, date_order
+from payledger.operators.ordering import assign_positions, date_order, rows_between, store_in_order
 
 
 def _ledger(spark):
@@ -34,6 +35,19 @@ def test_kpis_and_pages(spark):
     assert page[0].total_rows == 12 and page[0].total_pages == 3
     ordered = [r.order_number for r in ledger.orderBy(*date_order()).collect()]
     assert [r.order_number for r in page] == ordered[5:10]
+    assert [r.order_number for r in R.page(ledger, date_order(), 3, size=5).collect()] == ordered[10:]
+    assert R.page(ledger, date_order(), 4, size=5).count() == 0 == R.page(ledger.limit(0), date_order(), 1).count()
+
+
+def test_a_page_is_read_from_its_place(spark):
+    ids = spark.range(1000).withColumn("v", F.col("id") * 7 % 1000)
+    stored, sizes = store_in_order(spark, ids.repartition(5), [F.col("v")])
+    assert sum(sizes) == 1000
+    for first, last in ((1, 3), (395, 610), (999, 1200), (1001, 1010)):
+        rows = sorted((r.position, r.v) for r in rows_between(stored, sizes, first, last).collect())
+        assert rows == [(p, p - 1) for p in range(first, min(last, 1000) + 1)]
+    plan = rows_between(stored, sizes, 999, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "GreaterThanOrEqual(_mono" in plan
 
 
 def test_positions_are_dense(spark):
