@@ -13,7 +13,9 @@ import codecs
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ class PieceCodec:
         if any(library.is_unused(i) for i in range(size)):
             raise ValueError("vocabularies with unused pieces are not supported")
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special}
-        self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
+        self.scores = {p: -library.get_score(i) for p, i in self.ids.items()}  # the best come first
         self.bytes = {int(pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
         self.neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.text = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
@@ -62,11 +64,7 @@ class PieceCodec:
         scores, parts = self.scores, list(unit)
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = []
-        for i in range(n - 1):
-            pair = parts[i] + parts[i + 1]
-            if pair in scores:
-                agenda.append((-scores[pair], i, pair))
+        agenda = [(scores[pair], i, pair) for i, pair in enumerate(map(add, unit, unit[1:])) if pair in scores]
         heapq.heapify(agenda)
         while agenda:
             _, i, pair = heapq.heappop(agenda)
@@ -78,9 +76,9 @@ class PieceCodec:
             if k < n:
                 before[k] = i
                 if (new := pair + parts[k]) in scores:
-                    heapq.heappush(agenda, (-scores[new], i, new))
+                    heapq.heappush(agenda, (scores[new], i, new))
             if (h := before[i]) >= 0 and (new := parts[h] + pair) in scores:
-                heapq.heappush(agenda, (-scores[new], h, new))
+                heapq.heappush(agenda, (scores[new], h, new))
         return [x for part in parts if part for x in self._piece(part)]
 
     def _piece(self, part: str) -> list[int]:
@@ -105,13 +103,15 @@ class PieceCodec:
         if len(self.units) > REMEMBERED:
             self.units.clear()
         new = [c for c in chunks if c not in self.known]
-        # A line break keeps the library's leading mark away from the chunk.
-        lead = len(self.library.encode("\n"))
-        for chunk, checked in zip(new, self.library.encode(["\n" + c for c in new], num_threads=1), strict=True):
-            ids = self._chunk(chunk)
-            if ids != checked[lead:]:
-                raise ValueError(f"merging {chunk[:100]!r} gives other ids than the sentencepiece library")
-            self.known[chunk] = np.array(ids, np.int32).tobytes()
+        made = [array("i", self._chunk(c)).tobytes() for c in new]
+        # The library gets all chunks in one text. No piece joins a line break to its neighbours, and the one at
+        # the start keeps the library's leading mark away from the first chunk.
+        lead = array("i", self.library.encode("\n")).tobytes()
+        line_break = array("i", self.library.encode("\n\n")).tobytes()[len(lead) :]
+        joined = array("i", self.library.encode("\n" + "\n".join(new))).tobytes()
+        if joined != lead + line_break.join(made):
+            raise ValueError(f"merging gives other ids than the sentencepiece library, for one of {new[:20]}")
+        self.known.update(zip(new, made, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids per text as 32-bit integers, with the end id last."""
