@@ -102,6 +102,10 @@ def rules() -> list[tuple[int, str, str, str, float]]:
     return [(i, label, keyword, f"(?<= ){pattern}(?= )", CERTAINTY[kind]) for i, (kind, label, keyword, pattern) in enumerate(out)]
 
 
+#: Quotes around or inside license names; they belong to words otherwise.
+QUOTES = "“”„‘’"
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
 
@@ -116,9 +120,10 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     known = sorted({keyword for _, _, keyword, _, _ in rules()})
     keywords = F.array(*map(F.lit, known))
     texts = (
-        documents.where(F.lower("text").rlike(f"(?<![a-z0-9])(?:{'|'.join(known)})(?![a-z0-9])"))
-        .select("doc_id", F.xxhash64("text").alias("body"), _words(F.col("text")).alias("words"))
-        .select("doc_id", "body", F.explode(F.array_intersect("words", keywords)).alias("keyword"), F.translate(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), "“”„‘’", "").alias("flat"))
+        documents.select("doc_id", "text", F.translate("text", QUOTES, "").alias("bare"))
+        .where(F.lower("bare").rlike(f"(?<![a-z0-9])(?:{'|'.join(known)})(?![a-z0-9])"))
+        .select("doc_id", F.xxhash64("text").alias("body"), _words(F.col("bare")).alias("words"))
+        .select("doc_id", "body", F.explode(F.array_intersect("words", keywords)).alias("keyword"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("flat"))
     )
     pieces, matches = F.split("flat", F.col("pattern"), -1), F.regexp_extract_all("flat", F.col("pattern"), F.lit(0))
     found = (

@@ -146,13 +146,15 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     kept = _kept_lines(every.join(removed, "id", "left_anti"))
 
     carried = documents.drop("n_lines", "n_removed")
-    same = carried["doc_id"].eqNullSafe(kept["doc"]) & (F.xxhash64(carried["text"]) == kept["body"])
-    parts = F.split("text", "\n")
-    text = F.coalesce(F.array_join(F.zip_with(parts, "_kept", lambda line, keep: F.when(keep, line)), "\n"), F.lit(""))
-    return carried.join(kept, same, "left").select(
-        *(F.when(F.col("text").isNotNull(), text).alias(c) if c == "text" else F.col(c) for c in carried.columns),
+    # The document travels as one column, so that its own column names can't clash with those used here.
+    row, text = F.col("row"), F.col("row")["text"]
+    same = row["doc_id"].eqNullSafe(F.col("doc")) & (F.xxhash64(text) == F.col("body"))
+    parts = F.split(text, "\n")
+    rest = F.coalesce(F.array_join(F.zip_with(parts, "_kept", lambda line, keep: F.when(keep, line)), "\n"), F.lit(""))
+    return carried.select(F.struct("*").alias("row")).join(kept, same, "left").select(
+        *((F.when(text.isNotNull(), rest) if c == "text" else row[c]).alias(c) for c in carried.columns),
         F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts) - F.coalesce("_n_kept", F.lit(0))).cast("bigint").alias("n_removed"),
+        F.when(text.isNull(), 0).otherwise(F.size(parts) - F.coalesce("_n_kept", F.lit(0))).cast("bigint").alias("n_removed"),
     )
 
 

@@ -215,9 +215,13 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.transform("runs", lambda r: F.struct((F.col("first") + r["first"]).alias("first"), (F.col("first") + r["last"] + LENGTH).alias("end"))).alias("spans"),
     ).groupBy("_id", "_body").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
     spans = spans.mapInArrow(_merge, ", ".join(f"{c} {t}" for c, t in spans.dtypes))
-    same = carried.doc_id.eqNullSafe(spans["_id"]) & (F.xxhash64(carried.text) == spans["_body"])
+    # The document travels as one column, so that its own column names can't clash with those used here.
+    row = F.col("row")
+    same = row["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(row["text"]) == F.col("_body"))
     none = F.array().cast(dict(spans.dtypes)["_spans"])
-    return carried.join(spans, same, "left").select(*carried.columns, F.coalesce("_spans", none).alias("repeats"))
+    return carried.select(F.struct("*").alias("row")).join(spans, same, "left").select(
+        *(row[c].alias(c) for c in carried.columns), F.coalesce("_spans", none).alias("repeats")
+    )
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,3 +90,10 @@ def test_places_of_finds(spark):
     docs = spark.createDataFrame([(1, "a b. Mozilla Public License 2.0! x; mozilla public license")], "doc_id long, text string")
     got = sorted((r.label, r.first, r.end) for r in licenses.find_licenses(docs).collect())
     assert got == [("mpl", 8, 11), ("mpl-2.0", 2, 7)]
+
+
+def test_quoted_names_get_labels(spark):
+    texts = ["Under the “MIT License”.", "See “Apache License, Version 2.0” here", "It is „GPLv3‘ now", "“Hello” she said"]
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels.split(",")[0].split("-")[0] for r in rows] == ["mit", "apache", "gpl", ""]
+    assert [r.n_base for r in rows[2:]] == [0, 0]

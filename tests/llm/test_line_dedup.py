@@ -45,3 +45,10 @@ def test_nulls_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    rows = [(1, "a b\nc d", "x", 2, "y", "a"), (2, "a b", None, 3, "z", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, body long, row string, `a.b` string")
+    got = sorted(map(tuple, dedup_lines(docs).collect()))
+    assert got == [(1, "a b\nc d", "x", 2, "y", "a", 2, 0), (2, "", None, 3, "z", "b", 1, 1)]

@@ -75,3 +75,10 @@ def test_repeated_rows_and_missing_ids(spark):
     sizes = sorted(sum(s["end"] - s["first"] for s in r.repeats) for r in got)
     assert sizes == [0, 0, 500, len(long), len(long)]
     assert repeats.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    text = "".join(str(i) for i in range(300))
+    docs = spark.createDataFrame([(1, text, 5, "x"), (2, text, None, "y")], "doc_id long, text string, _id int, row string")
+    got = sorted(repeats.find_repeats(docs).collect())
+    assert [(r.doc_id, r._id, r.row, len(r.repeats)) for r in got] == [(1, 5, "x", 1), (2, None, "y", 1)]
