@@ -10,7 +10,9 @@ from __future__ import annotations
 import html
 import re
 import textwrap
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,8 @@ _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>)""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Content up to the end tag is not markup.
@@ -62,15 +65,21 @@ def attributes(source: str) -> dict[str, str]:
 def nested(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
     """Events ``open``, ``close`` and ``text``; every opened element is closed in order."""
     stack: list[str] = []
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open, so that no search walks the stack
+
+    def innermost(tags: Iterable[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths[t]), default=-1)
+
+    def push(tag: str) -> None:
+        depths[tag].append(len(stack))
+        stack.append(tag)
 
     def end(tags: set[str], barrier: set[str]) -> Iterator[tuple[str, str, dict[str, str]]]:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth] in tags:
-                while len(stack) > depth:
-                    yield "close", stack.pop(), {}
-                return
-            if stack[depth] in barrier:
-                return
+        depth = innermost(tags)
+        if depth >= 0 and depth >= innermost(barrier):
+            while len(stack) > depth:
+                depths[stack[-1]].pop()
+                yield "close", stack.pop(), {}
 
     at = 0
     while match := _TAG.search(page, at):
@@ -88,11 +97,11 @@ def nested(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
             yield from end({"p"}, _BARRIER)
         if tag in IMPLIED_END:
             yield from end(*IMPLIED_END[tag])
-        if tag in ("td", "th") and "table" in stack and not _inside(stack, "tr"):
-            stack.append("tr")
+        if tag in ("td", "th") and innermost(["table"]) > innermost(["tr"]):
+            push("tr")
             yield "open", "tr", {}
         yield "open", tag, attributes(rest) if rest.strip() else {}
-        if tag in VOID or (rest.endswith("/") and (tag in ("svg", "math") or "svg" in stack or "math" in stack)):
+        if tag in VOID or (rest.endswith("/") and (tag in ("svg", "math") or innermost(["svg", "math"]) >= 0)):
             yield "close", tag, {}
         elif tag in RAW:
             close = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(page, at)
@@ -101,7 +110,7 @@ def nested(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
             yield "close", tag, {}
             at = close.end()
         else:
-            stack.append(tag)
+            push(tag)
     if at < len(page):
         yield "text", page[at:], {}
     while stack:
@@ -127,14 +136,6 @@ def _shown_options(events: list[tuple[str, str, dict[str, str]]]) -> set[int]:
     return shown
 
 
-def _inside(stack: list[str], tag: str) -> bool:
-    """Whether ``tag`` is open within the innermost table."""
-    for open_tag in reversed(stack):
-        if open_tag in (tag, "table"):
-            return open_tag == tag
-    return False
-
-
 class Writer:
     """Lines of text with collapsed white space."""
 
@@ -191,27 +192,62 @@ def _wrapped(cell: str) -> list[str]:
     return lines or [""]
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Cells side by side, each column as wide as its longest line up to ``ALIGNED``."""
-    split = [[*map(_wrapped, row[:-1]), *(cell.split("\n") for cell in row[-1:])] for row in rows]
-    widths: dict[int, int] = {}
-    for row in split:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = min(ALIGNED, max(widths.get(i, 0), *map(len, cell)))
-    lines = []
-    for row in split:
-        for n in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[n] if n < len(cell) else "").ljust(widths.get(i, 0)) for i, cell in enumerate(row)).rstrip(" "))
-    return "\n".join(lines)
+class Table:
+    """Cells at their columns, which cells above and before them may have moved to the right."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, str]]] = []  # first column, the column behind the last, text
+        self.taken: dict[int, int] = {}  # per column, the row at which a cell from above has ended
+
+    def add(self, text: str, across: int, down: int) -> None:
+        row, at = self.rows[-1], self.rows[-1][-1][1] if self.rows[-1] else 0
+        while self.taken.get(at, 0) >= len(self.rows):
+            at += 1
+        row.append((at, at + across, text))
+        if down > 1:
+            self.taken.update(dict.fromkeys(range(at, at + across), len(self.rows) + down - 1))
+
+    def result(self) -> str:
+        """Cells side by side, each column as wide as its longest line up to ``ALIGNED``."""
+        columns = sorted({first for row in self.rows for first, _, _ in row})
+        widths = [0] * len(columns)
+        split = []
+        for row in self.rows:
+            cells = [(bisect_left(columns, first), bisect_left(columns, behind), text) for first, behind, text in row]
+            split.append([(a, b, text.split("\n") if n == len(cells) else _wrapped(text)) for n, (a, b, text) in enumerate(cells, 1)])
+        aside = [(b - a, a, b, min(ALIGNED, max(map(len, lines)))) for row in split for a, b, lines in row[:-1]]
+        for _, a, b, width in sorted(aside):  # a cell over several columns widens the last one if they are too narrow
+            widths[b - 1] = max(widths[b - 1], width - sum(widths[a : b - 1]) - 2 * (b - a - 1))
+        starts = [0]
+        for width in widths:
+            starts.append(starts[-1] + width + 2)
+        out = []
+        for row in split:
+            for n in range(max((len(lines) for _, _, lines in row), default=0)):
+                line = ""
+                for a, _, lines in row:
+                    if n < len(lines) and lines[n]:
+                        line = line.ljust(starts[a]) if len(line) + 2 <= starts[a] or not line else line + "  "
+                        line += lines[n]
+                out.append(line.rstrip(" "))
+        return "\n".join(out)
+
+
+def _span(given: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell takes, up to the most that browsers allow."""
+    value = given.get(name, "").strip()
+    return min(max(int(value[:9]), 1), most) if value.isdecimal() else 1
 
 
 def visible_text(page: str | None) -> str:
     """The text that a reader of the page sees; a null page has none."""
-    out, outer = Writer(), []  # outer: writers and rows of the tables around the current cell
-    rows: list[list[str]] = []
+    out, outer = Writer(), []  # outer: writers and tables around the current cell
+    table = Table()
+    spans: list[tuple[int, int]] = []  # columns and rows of each open cell
     lists: list[list] = []  # kind and next number
     hidden, exact = 0, 0
     shut: list[bool] = []  # per open element, whether it hides its content
+    seen: list[bool] = [True]  # per open element, its visibility, which elements inside it can change back
     folded: list[int] = []  # depths of closed details elements
     foreign: list[bool] = []  # per open drawing or formula, whether it has lines of its own
     events = nested(page or "")
@@ -220,13 +256,15 @@ def visible_text(page: str | None) -> str:
     shown = _shown_options(events) if choices else set()
     for i, (kind, value, given) in enumerate(events):
         if kind == "text":
-            if not hidden and not (folded and len(shut) == folded[-1]):
+            if not hidden and seen[-1] and not (folded and len(shut) == folded[-1]):
                 (out.exact if exact else out.text)(html.unescape(value) if "&" in value else value)
             continue
         if kind == "open":
             folds = bool(folded) and len(shut) == folded[-1] and value != "summary"
-            hides = folds or value in HIDDEN or (foreign and value in HIDDEN_PARTS) or (value == "option" and choices and i not in shown) or "hidden" in given or bool(_INVISIBLE.search(given.get("style", ""))) or (value == "dialog" and "open" not in given)
+            hides = folds or value in HIDDEN or (foreign and value in HIDDEN_PARTS) or (value == "option" and choices and i not in shown) or "hidden" in given or bool(_NOT_DISPLAYED.search(given.get("style", ""))) or (value == "dialog" and "open" not in given)
             shut.append(bool(hides))
+            visibility = _VISIBILITY.search(given.get("style", ""))
+            seen.append(visibility[1].lower() == "visible" if visibility else seen[-1])
             hidden += bool(hides)
             if value in ("svg", "math"):
                 foreign.append(given.get("display") == "block")
@@ -237,6 +275,7 @@ def visible_text(page: str | None) -> str:
                 folded.pop()
             own_lines = value in ("svg", "math") and foreign.pop()
             was_hidden = shut.pop()
+            seen.pop()
             hidden -= was_hidden
             if was_hidden:
                 continue
@@ -257,29 +296,30 @@ def visible_text(page: str | None) -> str:
             if opens:
                 out.breaks, out.space = out.breaks + 1, False
         elif value == "img":
-            if opens and given.get("alt"):
+            if opens and given.get("alt") and seen[-1]:
                 out.text(f" {given['alt']} ")
         elif value == "table":
             out.line(1)
             if opens:
-                outer.append((out, rows, lists, exact))
-                out, rows, lists, exact = Writer(), [], [], 0
+                outer.append((out, table, lists, exact))
+                out, table, lists, exact = Writer(), Table(), [], 0
             else:
-                stray, table = out.result(), aligned(rows)
-                out, rows, lists, exact = outer.pop()
-                out.exact("\n".join(x for x in (stray, table) if x))
+                stray, cells = out.result(), table.result()
+                out, table, lists, exact = outer.pop()
+                out.exact("\n".join(x for x in (stray, cells) if x))
                 out.line(1)
         elif value == "tr" and outer:
             if opens:
-                rows.append([])
+                table.rows.append([])
         elif value in ("td", "th") and outer:
             if opens:
-                outer.append((out, rows, lists, exact))
-                out, rows, lists, exact = Writer(), [], [], 0
+                spans.append((_span(given, "colspan", 1000), _span(given, "rowspan", 65_534)))
+                outer.append((out, table, lists, exact))
+                out, table, lists, exact = Writer(), Table(), [], 0
             else:
                 cell = out.result()
-                out, rows, lists, exact = outer.pop()
-                rows[-1].append(cell)
+                out, table, lists, exact = outer.pop()
+                table.add(cell, *spans.pop())
         elif value in BLOCKS:
             nested_list = value in LISTS and len(lists) > (not opens)
             out.line(1 if value in PARAGRAPHS and not nested_list and not out.marker else 0)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -15,6 +16,11 @@ PAGES = {
     "<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>b<td>22</table>": "Name       N\nlong name  1\nb          22",
     "<table><td>a<table><td>in<td>ner</table><td>c</table>": "a        c\n\nin  ner",
     "a <span hidden>no</span><i style='display: none'>no</i> b &amp; &eacute;&lt;": "a b & é<",
+    "<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no<img alt=no></div>z": "yes\nz",
+    "<div style='display:none'>no<b style='visibility: visible'>no</b></div>z": "z",
+    "<table><tr><th colspan=2>Name<th>Age<tr><td>Ada<td>Lovelace<td>36</table>": "Name           Age\nAda  Lovelace  36",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>": "a  b  c\n   d  e\nf  g  h",
+    "<table><tr><td colspan=1000 rowspan=999999999>a<td>b<tr><td>c</table>": "a  b\n   c",
     "<pre>  x\n    y\n</pre>z": "  x\n    y\n\nz",
     "<details><summary>s</summary>no<p>no</p></details><details open>yes</details>": "s\nyes",
     "</p></table></li>a < b <!-- no --> c <!-- open": "a < b c",
@@ -45,6 +51,14 @@ def test_long_cells_keep_columns_aligned():
     assert visible_text(f"<table><tr><td>b<td>{long}</table>") == f"b  {long}"
 
 
+@pytest.mark.parametrize("page", ["<div>", "<b>", "<p><table><td><div>", "<li>", "<ul><li>", "<table><tr><td>"])
+def test_time_grows_with_the_page(page):
+    """Every page is far too large for work that grows with the square of the depth."""
+    began = time.process_time()
+    assert visible_text(page * (200_000 // len(page)) + "x").strip(" -\n") == "x"
+    assert time.process_time() - began < 5
+
+
 def test_deep_and_odd_nesting():
     assert visible_text("<div><ul><li>" * 3000 + "x" + "</b></div>" * 10).endswith("x")
     assert visible_text("<a b='" + "x" * 100_000) == "<a b='" + "x" * 100_000
