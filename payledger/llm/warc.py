@@ -27,15 +27,16 @@ def response_record(url: str, page: str) -> F.Column:
 
 
 def describe(records: DataFrame) -> DataFrame:
-    """``archive``, ``record_id``, ``offset``, ``size`` and ``digest`` of records with a ``content``.
+    """``archive``, ``record_id``, ``copy``, ``offset``, ``size`` and ``digest`` of records with a ``content``.
 
     Records lie in their archive file in order of record_id. Only sizes and digests are shuffled. A null
-    content has no bytes.
+    content has no bytes. ``copy`` numbers the records of one id from 1, in order of digest and offset.
     """
     content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
     thin = records.select("archive", "record_id", F.octet_length(content).cast("bigint").alias("size"), F.sha2(content, 256).alias("digest"))
     before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return thin.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    placed = thin.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    return placed.withColumn("copy", F.row_number().over(Window.partitionBy("archive", "record_id").orderBy("digest", "offset")))
 
 
 def tree(records: DataFrame) -> list[DataFrame]:
@@ -62,7 +63,8 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records on which two replicas differ: where they lie and how.
 
     Takes the results of ``describe``. ``state`` is ``changed``, ``moved`` (same bytes elsewhere),
-    ``missing`` or ``extra``, seen from ``left``. Rows without an archive are left out.
+    ``missing`` or ``extra``, seen from ``left``. Rows without an archive are left out. Of records with the
+    same id, the n-th copy on one side is compared with the n-th on the other.
     """
     spark = left.sparkSession
     left, right = (materialize(spark, x.where("archive is not null"), "records") for x in (left, right))
@@ -81,12 +83,12 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         suspect = materialize(spark, suspect, "suspect")
     ranges = F.floor(F.col("offset") / RANGE_BYTES)
     a, b = (x.withColumn("above", ranges).join(suspect, ["archive", "above"], "left_semi").drop("above") for x in (left, right))
-    b = b.select("archive", "record_id", *(F.col(c).alias(f"other_{c}") for c in ("offset", "size", "digest")))
+    b = b.select("archive", "record_id", "copy", *(F.col(c).alias(f"other_{c}") for c in ("offset", "size", "digest")))
     state = (
         F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra")
         .when(F.col("digest") != F.col("other_digest"), "changed").when(F.col("offset") != F.col("other_offset"), "moved")
     )
     return (
-        a.join(b, ["archive", "record_id"], "full").withColumn("state", state).where("state is not null")
+        a.join(b, ["archive", "record_id", "copy"], "full").withColumn("state", state).where("state is not null")
         .select("archive", "record_id", F.coalesce("offset", "other_offset").alias("offset"), F.coalesce("size", "other_size").alias("size"), "state")
     )

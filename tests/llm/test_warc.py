@@ -25,6 +25,13 @@ def test_finds_exactly_the_differences(spark, monkeypatch):
     assert warc.audit(left, left).count() == 0
 
 
+def test_repeated_records(spark):
+    schema = "archive long, record_id long, content string"
+    good = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (1, 3, "c"), (1, 3, "c")]
+    left, right = (warc.describe(spark.createDataFrame(x, schema)) for x in (good, [(1, 1, "?"), *good[1:-1]]))
+    assert sorted((r.record_id, r.state) for r in warc.audit(left, right).collect()) == [(1, "changed"), (3, "missing")]
+
+
 def test_empty_and_null(spark):
     schema = "archive long, record_id long, content string, size string"
     none = warc.describe(spark.createDataFrame([], schema))
