@@ -40,16 +40,17 @@ REMEMBERED = 600_000
 _CHUNKS = re.compile("[^\t-\r \x85\xa0  -     　]+").findall
 
 
-# A chunk that ends in ASCII punctuation after an ASCII letter. An apostrophe may belong to the letters around it.
-_ENDING = re.compile(r"(.*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.S).fullmatch
-_PLAIN = re.compile("[a-z]+").fullmatch
+# A chunk that ends in ASCII punctuation after a Latin letter. An apostrophe may belong to the letters around it.
+_ENDING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~]+)", re.S).fullmatch
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = re.compile(f"[{_LETTERS}]+").fullmatch
 
 
 class WordEncoder:
     """Ids of texts under a lower-case vocabulary whose tokens span neither white space nor the end of a word.
 
     Each distinct word is encoded once. Punctuation behind a word is encoded apart from it, and a word of
-    plain letters, which normalising leaves as it is, goes straight to the library's merge model. A word that
+    plain letters, of which normalising only changes the case, goes straight to the library's merge model. A word that
     contains an added token such as an end mark, in any case, is left to the library as it stands.
     """
 
@@ -58,14 +59,18 @@ class WordEncoder:
         added = [re.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
         self.has_added = re.compile("|".join(added) or "(?!)", re.I).search
         self.type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32)
+        to_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.as_bytes = str.maketrans({c: to_bytes(c)[0][0] for c in _LETTERS})
         self.known: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
 
     def _unit(self, unit: str) -> bytes:
-        unit = unit.lower() if unit.isascii() else unit
+        lower = unit.lower()
+        plain = _PLAIN(lower)
+        unit = lower if plain or unit.isascii() else unit
         if (ids := self.units.get(unit)) is None:
-            if _PLAIN(unit):
-                found = [token.id for token in self.library.model.tokenize(unit)]
+            if plain:
+                found = [token.id for token in self.library.model.tokenize(unit if unit.isascii() else unit.translate(self.as_bytes))]
             else:
                 found = self.library.encode(unit, add_special_tokens=False).ids
             ids = self.units[unit] = np.array(found, self.type).tobytes()
@@ -79,7 +84,8 @@ class WordEncoder:
         self.known[word] = b"".join(map(self._unit, parts.groups())) if parts else self._unit(word)
 
     def encode(self, text: str) -> bytes:
-        found = _CHUNKS(text)
+        # str.split is faster, but also splits at these four control characters.
+        found = _CHUNKS(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         try:
             return b"".join(map(self.known.__getitem__, found))
         except KeyError:

@@ -46,8 +46,8 @@ def check(rows, texts, file):
 def test_words_with_punctuation(file):
     library, rng = tokenizers.Tokenizer.from_file(file), random.Random(3)
     encoder = token_shards.WordEncoder(library.to_str())
-    for _ in range(4000):
-        text = "".join(rng.choices([*"abstTHE'é9.,!<>|#́ \n", "<|endoftext|>", "<|ENDOFTEXT|>"], k=rng.randint(1, 14)))
+    for _ in range(12000):
+        text = "".join(rng.choices([*"abstTHE'éÉßẞÿÀ×\u212a\u212bσΣ9.,!<>|#́ \n\x1c\x1f\x85", "<|endoftext|>", "<|ENDOFTEXT|>"], k=rng.randint(1, 14)))
         assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
