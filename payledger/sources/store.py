@@ -19,6 +19,8 @@ anti-joins everything already stored, so replaying uploads stores nothing.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from payledger.session import fresh_dir
 from payledger.sources.tables import BACKOFFICE_COLUMNS, MARKETPLACE_COLUMNS
 
 COMMIT_MARKER = "_SUCCESS"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Position of the stored line that a line replaced; null for almost all lines.
 REPLACED = ("replaced_upload_id", "replaced_line_no")
 
@@ -39,15 +42,29 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage of an intermediate that several branches read, so the
     work behind it runs once and a lost executor does not recompute it.  The
     folder is made by this call and is removed when the session's JVM shuts
-    down.
+    down.  Shuffle files of the work behind it go as soon as it is written.
     """
     path = fresh_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    with _shuffles_removed(spark):
+        df.write.mode("overwrite").parquet(path)
     fs, p = _fs(spark, path)
     fs.deleteOnExit(p)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in this block when the query ends."""
+    if spark.conf.get(SHUFFLE_CLEANUP, "false") == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
