@@ -14,14 +14,16 @@ from payledger.sources.store import materialize
 
 #: Similarity 4/5: two sets match when overlap * 9 >= 4 * (size + size).
 KEEP, OF = 4, 5
-#: Rarity is looked up in a table of this many places; a word gets the count of the most frequent word in its place.
+#: Rarity is looked up in a table of this many places, a power of two; a word gets the count of the most frequent word in its place.
 RARITY_PLACES = 131_072
 #: The ids in up to this many pairs are broadcast to pick out their lines; more are joined with a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
 
 def _words(line: Column) -> Column:
-    spaced = F.translate(F.lower(line), "\t\r\f\v ", "     ")
+    spaced = F.lower(line)
+    for space in "\t\r\f\v":  # faster than one translate()
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.hash(w))))
 
 
@@ -96,7 +98,7 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _place(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(RARITY_PLACES))
+    return word.bitwiseAND(F.lit(RARITY_PLACES - 1))
 
 
 def _similar_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
@@ -109,9 +111,11 @@ def _similar_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
     rarity, size = _rarity(lines), F.col("size")
     ordered = F.sort_array(F.transform("words", lambda w: F.get(rarity, _place(w)) * F.lit(1 << 32) + w))
     prefix = F.slice(ordered, 1, size - F.ceil(size * KEEP / OF).cast("int") + 1)
-    keyed = lines.join(removed.withColumn("gone", F.lit(True)), "id", "left").select(
+    # The prefix is cut before the join, so that no other words are shuffled.
+    short = lines.select("id", "size", "parity", prefix.alias("prefix"))
+    keyed = short.join(removed.withColumn("gone", F.lit(True)), "id", "left").select(
         F.when(F.col("gone"), -F.col("id")).otherwise(F.col("id")).alias("id"),
-        "size", "parity", F.posexplode_outer(prefix).alias("at", "word"),
+        "size", "parity", F.posexplode_outer("prefix").alias("at", "word"),
     )
     a, b = keyed.alias("a"), keyed.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
@@ -142,7 +146,8 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     every = materialize(spark, _distinct_lines(documents), "lines")
     lines = every.where(F.size("words") > 0)
     removed = materialize(spark, _matching(_close_lines(lines), lines), "removed-lines")
-    removed = removed.union(_matching(_similar_lines(lines, removed), lines)).distinct()
+    similar = materialize(spark, _matching(_similar_lines(lines, removed), lines), "removed-lines")
+    removed = removed.union(similar).distinct()
     kept = _kept_lines(every.join(removed, "id", "left_anti"))
 
     carried = documents.drop("n_lines", "n_removed")
