@@ -1,6 +1,7 @@
 """Plan shape checks: no Python in the hot path, no cartesian products."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from payledger.plans import analytics, ledger_build, report, summary
 
@@ -51,3 +52,38 @@ def test_ledger_reads_marketplace_lines_once(spark, data_root, monkeypatch):
     assert set(written) == {"marketplace-orders", "backoffice-canonical"}
     assert "buyer_ref" not in written["marketplace-orders"].columns
     assert "order_key" in written["marketplace-orders"].columns and "CartesianProduct" not in plan
+
+
+def test_ledger_shuffles_each_line_once(spark, data_root, monkeypatch):
+    from payledger.plans import base
+
+    plans = {}
+
+    def keep(spark, df, label):
+        plans[label] = _plan(df)
+        return df.limit(0)
+
+    monkeypatch.setattr(base, "materialize", keep)
+    base.full_ledger(spark, f"{data_root}/sf0.001")
+    by_order = [line for line in plans["marketplace-orders"].splitlines() if "Exchange hashpartitioning(order#" in line]
+    assert len(by_order) == 2 and all("REPARTITION_BY_COL" in line for line in by_order)
+
+
+def test_orders_with_and_without_numbers(spark, tmp_path):
+    """The ledger built order by order equals the one over whole histories; all lines are made up for the test."""
+    from payledger.operators import canonical, dedup, ledger
+    from payledger.plans import base
+    import fixtures as fx
+
+    feeds = {"marketplace": fx.marketplace_lines(spark), "backoffice": fx.backoffice_lines(spark)}
+    numbers = {"E2": "e1", "E4": None, "E5": " -- ", "E6": "NaN", "E7": "MNL-1", "B1": None, "E3": "E1"}
+    number = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
+    changed = F.when(F.col("order_number").isin(*numbers), number[F.col("order_number")]).otherwise(F.col("order_number"))
+    for feed, lines in feeds.items():
+        feeds[feed] = lines.union(lines.withColumn("line_no", F.col("line_no") + 100).withColumn("order_number", F.lower("order_number"))).withColumn("order_number", changed)
+        feeds[feed].write.parquet(f"{tmp_path}/{feed}_lines.parquet")
+    got = base.full_ledger(spark, str(tmp_path), fx.SETTINGS, fx.AS_OF)
+    market = canonical.canonical_marketplace(dedup.first_arrivals(feeds["marketplace"]))
+    office = canonical.canonical_backoffice(dedup.first_arrivals(feeds["backoffice"]))
+    want = ledger.build_ledger(market, office, fx.SETTINGS, fx.AS_OF)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
