@@ -147,9 +147,12 @@ def with_periods(rows: DataFrame, grains=GRAINS) -> DataFrame:
 
 
 def owner_periods(cube: DataFrame) -> DataFrame:
-    """The owner summary's sums per owner, SKU and period, at every grain; undated rows have a null period."""
+    """The owner summary's sums per owner, SKU and period, at every grain; undated rows have a null period.
+
+    The cube is divided by owner and SKU first, so that its rows are shuffled once and not once per grain.
+    """
     return (
-        with_periods(cube)
+        with_periods(cube.repartition("owner", "sku"))
         .groupBy("grain", "owner", "sku", "period", "period_start")
         .agg(F.sum("row_count").cast("bigint").alias("row_count"), *(total(c).alias(c) for c in OWNER_COLUMNS))
     )
@@ -183,8 +186,8 @@ def sku_period_totals(measured: DataFrame, metrics: dict[str, str] | None = None
     """Long-form sums per (metric, grain, sku, period) over dated rows.
 
     Rows are first summed per (sku, day), the finest grain, with partial
-    aggregation before the shuffle; every grain is then derived from that
-    much smaller table in one aggregation.
+    aggregation before the shuffle; that much smaller table is divided by
+    SKU, and every grain is derived from it in place.
     """
     metrics = metrics or METRICS
     daily = (
@@ -193,7 +196,7 @@ def sku_period_totals(measured: DataFrame, metrics: dict[str, str] | None = None
         .agg(*[F.sum(col).alias(name) for name, col in metrics.items()])
     )
     sums = (
-        with_periods(daily, grains)
+        with_periods(daily.repartition("sku"), grains)
         .groupBy("grain", "sku", "period", "period_start")
         .agg(*[F.sum(name).alias(name) for name in metrics])
     )

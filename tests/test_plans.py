@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from payledger.operators import summaries
 from payledger.plans import analytics, ledger_build, report, summary
 
 
@@ -69,6 +70,14 @@ def test_ledger_shuffles_each_line_once(spark, data_root, monkeypatch):
     assert len(by_order) == 2 and all("REPARTITION_BY_COL" in line for line in by_order)
 
 
+@pytest.mark.parametrize(("totals", "keys"), [(summaries.owner_periods, "owner#"), (summaries.sku_period_totals, "sku#")])
+def test_grains_are_derived_after_the_shuffle(spark, totals, keys):
+    names = {*summaries.OWNER_COLUMNS, *summaries.METRICS.values()}
+    cube = spark.createDataFrame([], "owner string, sku string, transaction_date date, row_count bigint, " + ", ".join(f"{c} decimal(18,2)" for c in names))
+    plan = _plan(totals(cube))
+    assert f"Exchange hashpartitioning({keys}" in plan and "hashpartitioning(grain" not in plan
+
+
 def test_orders_with_and_without_numbers(spark, tmp_path):
     """The ledger built order by order equals the one over whole histories; all lines are made up for the test."""
     from payledger.operators import canonical, dedup, ledger
