@@ -14,6 +14,9 @@ from payledger.sources.store import materialize
 
 #: Similarity 4/5: two sets match when overlap * 9 >= 4 * (size + size).
 KEEP, OF = 4, 5
+#: Lines of this many words get parities of two parts, and of four.
+LONG, VERY_LONG = 64, 192
+PARITIES = ("parity", "negative", "odd", "negative_odd")
 #: Rarity is looked up in a table of this many places, a power of two; a word gets the count of the most frequent word in its place.
 RARITY_PLACES = 131_072
 #: The ids in up to this many pairs are broadcast to pick out their lines; more are joined with a shuffle.
@@ -28,10 +31,7 @@ def _words(line: Column) -> Column:
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """One row per distinct set of words, at its first place, with its size and parity; lines without words stay apart.
-
-    The parity has one bit per place of a word's hash, set when an odd number of words fall there.
-    """
+    """One row per distinct set of words, at its first place, with its size and parities; lines without words stay apart."""
     # The plain posexplode would make Spark split every text three times, to filter out empty arrays first.
     lines = documents.where("text is not null").select(
         F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.posexplode_outer(F.split("text", "\n")).alias("line", "_text")
@@ -40,19 +40,44 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     first = lines.groupBy(
         F.coalesce(blank, F.xxhash64("words")).alias("k1"), F.coalesce(blank, F.xxhash64(F.lit(1), "words")).alias("k2")
     ).agg(F.min(F.struct("doc", "body", "line", "words")).alias("first"))
-    bit = F.lit(1).cast("bigint")
-    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", bit, w)))
     return first.select((F.monotonically_increasing_id() + 1).alias("id"), "first.*").select(
-        "*", F.size("words").alias("size"), parity.alias("parity")
+        "*", F.size("words").alias("size"), *_parities()
     )
 
 
+def _parities() -> list[Column]:
+    """Bits set where an odd number of words fall: ``parity`` for all words, the others for parts of a long line's words.
+
+    In 64 places the words of two long lines look alike by chance. ``negative`` covers the words with a negative
+    hash, which makes 128 places; ``odd`` and ``negative_odd`` halve both parts again, by another bit.
+    """
+
+    def parity(words: Column) -> Column:
+        bit = F.lit(1).cast("bigint")
+        return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", bit, w)))
+
+    def is_odd(word: Column) -> Column:
+        return word.bitwiseAND(F.lit(1 << 20)) != 0
+
+    size, words = F.size("words"), F.col("words")
+    return [
+        parity(words).alias("parity"),
+        F.when(size >= LONG, parity(F.filter(words, lambda w: w < 0))).alias("negative"),
+        F.when(size >= VERY_LONG, parity(F.filter(words, lambda w: (w >= 0) & is_odd(w)))).alias("odd"),
+        F.when(size >= VERY_LONG, parity(F.filter(words, lambda w: (w < 0) & is_odd(w)))).alias("negative_odd"),
+    ]
+
+
 def _may_match() -> Column:
     """Whether sizes and parities of rows ``a`` and ``b`` allow a match.
 
-    The parities differ in no more places than the lines differ in words.
+    The parities differ in no more places than the lines differ in words, and so do those of all parts together.
     """
-    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    every, negative, odd, negative_odd = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in PARITIES)
+    halves = (negative, every.bitwiseXOR(negative))
+    quarters = (odd, halves[1].bitwiseXOR(odd), negative_odd, negative.bitwiseXOR(negative_odd))
+    # A part that one of the lines lacks makes the sum null.
+    differ = F.coalesce(*(sum(map(F.bit_count, parts[1:]), F.bit_count(parts[0])) for parts in (quarters, halves, (every,))))
     return (F.least("a.size", "b.size") * OF >= F.greatest("a.size", "b.size") * KEEP) & (
         differ * (KEEP + OF) <= F.col("a.size") + F.col("b.size")
     )
@@ -83,7 +108,7 @@ def _close_lines(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(1), F.get("words", F.lit(0)), F.get("words", F.lit(1))),
         F.xxhash64(F.lit(2), F.get("words", size - 1), F.get("words", size - 2)),
     )
-    keyed = lines.select("id", "size", "parity", F.struct("doc", "body", "line", "id", "size", "parity").alias("place"), F.explode(ends).alias("key"))
+    keyed = lines.select("id", "size", *PARITIES, F.struct("doc", "body", "line", "id", "size", *PARITIES).alias("place"), F.explode(ends).alias("key"))
     first = keyed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first.*")
     pairs = keyed.drop("place").alias("a").join(first.alias("b"), "key").where((F.col("a.id") != F.col("b.id")) & _may_match())
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
@@ -106,21 +131,23 @@ def _similar_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
 
     Words are ordered from rare to frequent. Two matching lines share one of their first
     ``size - ceil(0.8 * size) + 1`` words, and the words from the first shared one on must suffice for the
-    overlap. Removed lines carry a negative id, so both sides of the join are the same rows and are shuffled once.
+    overlap. A word that occurs once in all lines is shared by none. Removed lines carry a negative id, so both sides of the join are the same rows and are shuffled once.
     """
     rarity, size = _rarity(lines), F.col("size")
     ordered = F.sort_array(F.transform("words", lambda w: F.get(rarity, _place(w)) * F.lit(1 << 32) + w))
     prefix = F.slice(ordered, 1, size - F.ceil(size * KEEP / OF).cast("int") + 1)
     # The prefix is cut before the join, so that no other words are shuffled.
-    short = lines.select("id", "size", "parity", prefix.alias("prefix"))
+    short = lines.select("id", "size", *PARITIES, prefix.alias("prefix"))
     keyed = short.join(removed.withColumn("gone", F.lit(True)), "id", "left").select(
         F.when(F.col("gone"), -F.col("id")).otherwise(F.col("id")).alias("id"),
-        "size", "parity", F.posexplode_outer("prefix").alias("at", "word"),
+        "size", *PARITIES, F.posexplode_outer("prefix").alias("at", "word"),
     )
+    # The upper half of an ordered word is its rarity, less one for a negative hash; the lower half tells words apart.
+    keyed = keyed.where(F.col("word") >= 3 << 31).withColumn("word", F.col("word").bitwiseAND(F.lit((1 << 32) - 1)))
     a, b = keyed.alias("a"), keyed.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     shared = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    fits = _may_match() & (shared * (KEEP + OF) >= sizes * KEEP)
+    fits = (shared * (KEEP + OF) >= sizes * KEEP) & _may_match()
     open_pair = (F.col("a.id") > F.col("b.id")) & (F.greatest("a.id", "b.id") > 0)
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & open_pair & fits)
     return pairs.select(F.abs("a.id").alias("a"), F.abs("b.id").alias("b"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from payledger.llm.line_dedup import dedup_lines
+from payledger.llm.line_dedup import _distinct_lines, _similar_lines, dedup_lines
 
 
 def plain(documents):
@@ -52,3 +52,16 @@ def test_columns_named_like_inner_ones_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, body long, row string, `a.b` string")
     got = sorted(map(tuple, dedup_lines(docs).collect()))
     assert got == [(1, "a b\nc d", "x", 2, "y", "a", 2, 0), (2, "", None, 3, "z", "b", 1, 1)]
+
+
+def test_long_lines_are_compared_only_with_their_copies(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    documents = []
+    for d, size in enumerate([70] * 10 + [150] * 40 + [210] * 10):
+        words = rng.sample(vocabulary, size)
+        documents += [(d, " ".join(words)), (d + 100, " ".join(rng.sample(words, size * 6 // 7)))]
+    lines = _distinct_lines(spark.createDataFrame(documents, "doc_id long, text string")).localCheckpoint()
+    doc = {r.id: r.doc for r in lines.collect()}
+    pairs = _similar_lines(lines, lines.select("id").limit(0)).distinct().collect()
+    assert sorted(sorted((doc[r.a], doc[r.b])) for r in pairs) == [[d, d + 100] for d in range(60)]
