@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from payledger.llm import words
 
 MARK = "▁"  # stands for a space inside pieces
-#: Chunks whose ids a worker keeps in memory; the store starts anew when it is full.
-REMEMBERED = 600_000
+#: After this many chunks a worker starts a new store of their ids; from the full one it takes those it meets again.
+REMEMBERED = 200_000
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
@@ -57,7 +57,8 @@ class PieceCodec:
         # A mark starts a chunk unless it follows one; other places are cut by ``neighbours``.
         self.chunks = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n").findall
         self.known: dict[str, bytes] = {}
-        self.units: dict[str, list[int]] = {}
+        self.older: dict[str, bytes] = {}
+        self.units: dict[str, list[int]] = {}  # only parts of chunks that were cut
 
     def merge(self, unit: str) -> list[int]:
         """Ids of one unit, by repeatedly merging the best-scored pair of neighbours."""
@@ -88,6 +89,8 @@ class PieceCodec:
 
     def _chunk(self, chunk: str) -> list[int]:
         cuts = [i for i in range(1, len(chunk)) if chunk[i - 1 : i + 1] not in self.neighbours]
+        if not cuts:
+            return self.merge(chunk)
         out = []
         for a, b in zip([0, *cuts], [*cuts, len(chunk)], strict=True):
             unit = chunk[a:b]
@@ -98,10 +101,11 @@ class PieceCodec:
 
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks not met before and hold the ids against the library's."""
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
         if len(self.units) > REMEMBERED:
             self.units.clear()
+        self.known.update((c, self.older[c]) for c in chunks if c in self.older)
         new = [c for c in chunks if c not in self.known]
         made = [array("i", self._chunk(c)).tobytes() for c in new]
         # The library gets all chunks in one text. No piece joins a line break to its neighbours, and the one at

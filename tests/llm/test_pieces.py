@@ -43,6 +43,18 @@ def test_encoding_without_a_difference(model, library, monkeypatch):
         codec.encode(["unheard-of"])
 
 
+def test_memory_stays_bounded_and_frequent_chunks_are_encoded_once(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    codec, merged = pieces.PieceCodec(open(model, "rb").read()), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda unit: merged.append(unit) or merge(unit))
+    for i in range(400):
+        text = f"often w{i}"
+        assert np.frombuffer(codec.encode([text])[0], np.int32).tolist() == library.encode(text, add_eos=True)
+        assert len(codec.known) + len(codec.older) + len(codec.units) <= 3 * 53
+    assert merged.count("▁often") == 1
+
+
 def test_decoding_any_ids_equals_the_library(model, library):
     codec, rng = pieces.PieceCodec(open(model, "rb").read()), random.Random(6)
     for _ in range(1500):
