@@ -95,3 +95,22 @@ def test_refresh_sees_lines_whose_job_stopped_before_logging_them(spark, data_ro
     late = dedup.first_arrivals(dedup.with_fingerprint(lines["marketplace"].filter(~early)))
     late.write.parquet(f"{store.history_path('marketplace')}/batch=2")
     assert jobs.refresh_ledger(store, settings, base.PROCESSING_DAY)
+
+
+def test_refreshes_leave_the_ledger_of_each_arrival_and_resume(spark, data_root):
+    folder, day = f"{data_root}/sf0.001", base.PROCESSING_DAY
+    store, settings = jobs.new_store(spark), base.settings_in_force(spark, folder)
+    uploads = jobs.uploads_in_order(spark, folder)
+    # A run that stopped after the first upload.
+    first = tables.table(spark, folder, jobs.FEEDS[uploads[0].feed]).where(F.col("upload_id") == uploads[0].upload_id)
+    store.ingest(uploads[0].feed, first)
+    jobs.refresh_after_uploads(spark, folder, store, settings, day)
+    assert store.ingest_log().count() == len(uploads)
+    for at in (0, len(uploads) // 2, len(uploads) - 1):
+        got = jobs.ledger_after(store, uploads[at].received_at)
+        want = base.full_ledger(spark, folder, settings, day, received_by=uploads[at].received_at).select(got.columns)
+        assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    kept = jobs.stored_ledger(store).select(got.columns)
+    assert kept.exceptAll(got).count() == 0 and got.exceptAll(kept).count() == 0
+    jobs.refresh_after_uploads(spark, folder, store, settings, day)
+    assert store._versions("ledger") == [1]
