@@ -90,20 +90,30 @@ def merge_uploads(
 ) -> DataFrame:
     """Merge all uploads: first those received by ``cutoff`` at once, then the later ones, a few at a time.
 
-    The number of the last merge is recorded, so a job that was stopped goes on after it.
+    A merge reads the fingerprints of all stored lines, and many uploads together touch every bucket. So it takes
+    ``uploads_per_merge`` uploads or, if that is more, a quarter of the number merged before: the merges together
+    then cost a few times the last one, however many uploads there are. The last merged upload is recorded, so a
+    job that was stopped goes on after it.
     """
     spark = store.spark
-    later = [u for u in uploads_in_order(spark, data_dir) if u.received_at > cutoff]
+    uploads = uploads_in_order(spark, data_dir)
     state = store.current("merge_state")
-    done = -1 if state is None else state.first().merged
-    for number in range(done + 1, 1 - (-len(later) // uploads_per_merge)):
-        chosen = F.col("received_at") <= moment(cutoff)
-        if number > 0:
-            group = later[(number - 1) * uploads_per_merge : number * uploads_per_merge]
+    last = None if state is None else state.first()
+    number = 0 if last is None else last.merged + 1
+    done = 0 if last is None else next((i for i, u in enumerate(uploads, 1) if u.upload_id == last.upload_id), 0)
+    while number == 0 or done < len(uploads):
+        if number == 0:
+            done = sum(u.received_at <= cutoff for u in uploads)
+            chosen = F.col("received_at") <= moment(cutoff)
+        else:
+            group = uploads[done : done + max(uploads_per_merge, done // 4)]
+            done += len(group)
             chosen = F.col("upload_id").isin([u.upload_id for u in group])
         lines = {feed: tables.table(spark, data_dir, name).where(chosen) for feed, name in FEEDS.items()}
         merge_lines(store, number, lines, settings, as_of, buckets)
-        store.replace("merge_state", spark.createDataFrame([(number,)], "merged int"))
+        merged = uploads[done - 1].upload_id if done else None
+        store.replace("merge_state", spark.createDataFrame([(number, merged)], "merged int, upload_id bigint"))
+        number += 1
     return spark.read.parquet(f"{store.root}/merged_ledger")
 
 
