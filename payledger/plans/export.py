@@ -14,6 +14,7 @@ from payledger.operators import summaries as S
 from payledger.plans import base
 from payledger.plans.report import run_transaction_report
 from payledger.session import fresh_dir
+from payledger.sources.store import sorted_in_memory
 
 # Values are written and read exactly: Spark's CSV writer trims surrounding
 # spaces unless told not to, and a padded SKU or owner is a different one.
@@ -60,17 +61,18 @@ def write_report_rows(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PE
     path = f"{folder.rstrip('/')}/report"
     files = rows.groupBy(F.col("owner").alias("_owner")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
     number = F.pmod(F.xxhash64("source", "upload_id", "line_no"), F.col("_files"))
-    (
-        rows.join(files, F.col("owner").eqNullSafe(F.col("_owner")))
-        .repartition("owner", number)
-        .withColumn("transaction_date", F.date_format("transaction_date", "dd/MM/yyyy"))
-        .withColumn("owner_name", F.col("owner"))
-        .select(*[f.name for f in REPORT_FILE_SCHEMA.fields], "owner")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file)
-        .partitionBy("owner")
-        .csv(path)
-    )
+    with sorted_in_memory(rows.sparkSession, rows):
+        (
+            rows.join(files, F.col("owner").eqNullSafe(F.col("_owner")))
+            .repartition("owner", number)
+            .withColumn("transaction_date", F.date_format("transaction_date", "dd/MM/yyyy"))
+            .withColumn("owner_name", F.col("owner"))
+            .select(*[f.name for f in REPORT_FILE_SCHEMA.fields], "owner")
+            .write.mode("overwrite")
+            .options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file)
+            .partitionBy("owner")
+            .csv(path)
+        )
     return path
 
 

@@ -96,3 +96,23 @@ def test_orders_with_and_without_numbers(spark, tmp_path):
     office = canonical.canonical_backoffice(dedup.first_arrivals(feeds["backoffice"]))
     want = ledger.build_ledger(market, office, fx.SETTINGS, fx.AS_OF)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+
+
+def test_large_ledgers_are_sorted_in_memory(spark, data_root, monkeypatch):
+    from payledger.plans import base
+    from payledger.sources import store
+
+    key, parts = store.SHUFFLE_PARTITIONS, {}
+    before = spark.conf.get(key)
+
+    def keep(spark, df, label):
+        parts[label] = int(spark.conf.get(key))
+        return df.limit(0)
+
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(base, "materialize", keep)
+    folder = f"{data_root}/sf0.001"
+    base.full_ledger(spark, folder)
+    lines = spark.read.parquet(f"{folder}/marketplace_lines.parquet").count()
+    assert min(parts.values()) >= lines / 50 > int(before)
+    assert spark.conf.get(key) == before
