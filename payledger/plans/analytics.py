@@ -56,15 +56,12 @@ def refund_lag_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketplace orders with no back-office line, from their ledger rows."""
+    s = base.settings_in_force(spark, data_dir)
+    orders, rest = base.written_orders(spark, data_dir, s)
     return (
-        base.full_ledger(spark, data_dir)
+        base.ledger_of_written(orders, rest, s, base.PROCESSING_DAY)
         .filter((F.col("source") == "marketplace") & ~F.col("bo_matched"))
-        .join(
-            base.canonical_marketplace(spark, data_dir)
-            .groupBy(F.col("order_key").alias("order_number"))
-            .agg(F.count(F.lit(1)).alias("lines")),
-            "order_number",
-        )
+        .join(orders.where("lines is not null").select(F.col("order_key").alias("order_number"), "lines"), "order_number")
         .select("order_number", "transaction_date", "sku", "net_amount", "customer_payout", "lines")
     )
 

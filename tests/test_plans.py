@@ -116,3 +116,7 @@ def test_large_ledgers_are_sorted_in_memory(spark, data_root, monkeypatch):
     lines = spark.read.parquet(f"{folder}/marketplace_lines.parquet").count()
     assert min(parts.values()) >= lines / 50 > int(before)
     assert spark.conf.get(key) == before
+
+
+def test_unmatched_orders_take_their_line_counts_from_the_ledger_build(spark, data_root):
+    assert "marketplace_lines" not in _plan(analytics.unmatched_marketplace_orders(spark, f"{data_root}/sf0.001"))
