@@ -11,7 +11,8 @@ from payledger.operators import canonical
 from payledger.operators import ledger as L
 from payledger.plans import base
 from payledger.plans.jobs import new_store
-from payledger.sources.store import materialize
+from payledger.sources import tables
+from payledger.sources.store import materialize, sorted_in_memory
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +75,10 @@ def with_orders_found(history: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("_item", "_buyer")
         .agg(F.count(F.lit(1)).alias("candidates"), F.min("_order").alias("_order"))
-        .withColumn("lost", F.lit(True))
     )
     found = F.when(F.col("candidates") == 1, F.col("_order")).alias("found")
-    return lines.join(orders, ["_item", "_buyer", "lost"], "left").select(*history.columns, "lost", "candidates", found)
+    lost = lines.where("lost").join(orders, ["_item", "_buyer"], "left").select(*history.columns, "lost", "candidates", found)
+    return lines.where("not lost").select(*history.columns, "lost").unionByName(lost, allowMissingColumns=True)
 
 
 def reattach_orderless_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,23 +87,28 @@ def reattach_orderless_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The ledger in which the lines are back in their orders is written to a store of its own.
     """
     settings = base.settings_in_force(spark, data_dir)
-    lines = materialize(spark, with_orders_found(base.marketplace_history(spark, data_dir)), "lines-with-orders")
+    with sorted_in_memory(spark, tables.marketplace(spark, data_dir)):
+        history = materialize(spark, base.marketplace_history(spark, data_dir), "marketplace-history")
+        lines = with_orders_found(history)
+        lost = materialize(spark, lines.where("lost"), "lines-with-orders")
     office = materialize(spark, base.canonical_backoffice(spark, data_dir), "backoffice-canonical")
-
-    def ledger(order_number: Column) -> DataFrame:
-        market = canonical.canonical_marketplace(lines.withColumn("order_number", order_number))
-        return L.build_ledger(market, office, settings, base.PROCESSING_DAY)
+    repaired = lines.where("not lost").unionByName(lost).withColumn("order_number", F.coalesce("found", "order_number"))
 
     store = new_store(spark, "repaired-ledger")
-    store.replace("ledger", ledger(F.coalesce("found", "order_number")))
+    market = canonical.canonical_marketplace(repaired)
+    store.replace("ledger", base.ledger_of_history(spark, market, office, settings, base.PROCESSING_DAY))
+
+    # No order's payout needs another order's lines, so only orders that get lines back are worked out without them.
+    found = lost.select(F.col("found").alias("order_key")).distinct()
+    market, known = (df.join(found, "order_key", "left_semi") for df in (canonical.canonical_marketplace(history), office))
+    before = L.build_ledger(market, known, settings, base.PROCESSING_DAY)
 
     def payouts(rows: DataFrame, name: str) -> DataFrame:
         orders = rows.where("source = 'marketplace'")
         return orders.select(F.col("order_number").alias("found"), F.col("owner").alias(f"owner_{name}"), F.col("customer_payout").alias(f"payout_{name}"))
 
     return (
-        lines.where("lost")
-        .join(payouts(ledger(F.col("order_number")), "before"), "found", "left")
+        lost.join(payouts(before, "before"), "found", "left")
         .join(payouts(store.current("ledger"), "after"), "found", "left")
         .select(
             "upload_id",

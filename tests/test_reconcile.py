@@ -68,3 +68,9 @@ def test_lost_lines_return_to_the_only_order_of_their_item_and_buyer(spark, data
             assert (r.owner, r.payout_before, r.payout_after) == (None, None, None)
     plain = [r for r in got if r.order_number and not payout[r.order_number].has_refund and not payout[r.order_number].vat_applicable]
     assert any(abs(r.payout_after - r.payout_before - returned[r.order_number]) <= Decimal("0.01") for r in plain) or not plain
+
+
+def test_lines_with_an_order_stay_in_place(spark, data_root):
+    history = spark.read.parquet(f"{data_root}/sf0.001/marketplace_lines.parquet")
+    kept = reconcile.with_orders_found(history).where("not lost")
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
